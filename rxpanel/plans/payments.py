@@ -32,14 +32,14 @@ from rxpanel.sources.tables import OP_PAYMENTS_SCHEMA, Tables
 
 NAMES = list(C.PAYMENT_NAME_COLUMNS)
 DEDUPE_KEY_NAMES = NAMES[:4]
-NPI = F.col("covered_recipient_npi")
+RECIPIENT = "covered_recipient_npi"
 
 
 # ---------------------------------------------------------------- building blocks
 
 def year_totals(payments: DataFrame) -> DataFrame:
     """Rows and dollars per (recipient, file year), all products, repeats counted."""
-    return payments.groupBy(NPI.alias("npi"), F.col("file_year").alias("year")).agg(
+    return payments.groupBy(F.col(RECIPIENT).alias("npi"), F.col("file_year").alias("year")).agg(
         F.count(F.lit(1)).alias("num_payments"),
         F.coalesce(F.sum("total_amount_usd"), F.lit(0.0)).alias("total_payment"))
 
@@ -52,7 +52,7 @@ def dedupe_payments(payments: DataFrame) -> DataFrame:
     dollar sum; a window over the already reduced groups then adds the
     recipient-year totals. Names are upper-cased after the choice.
     """
-    key = [NPI.alias("npi"), F.col("file_year").alias("year"), *[F.col(c) for c in DEDUPE_KEY_NAMES]]
+    key = [F.col(RECIPIENT).alias("npi"), F.col("file_year").alias("year"), *[F.col(c) for c in DEDUPE_KEY_NAMES]]
     kept = F.min(F.struct("record_id", "drug_name_5", "total_amount_usd", "date_of_payment"))
     groups = payments.groupBy(*key).agg(
         kept.alias("_row"),
@@ -150,7 +150,7 @@ def quarantine_reasons(payments: DataFrame) -> DataFrame:
     date = parse_payment_date("date_of_payment")
     amount = F.col("total_amount_usd")
     rules = [
-        ("npi_missing", NPI.isNull()),
+        ("npi_missing", F.col(RECIPIENT).isNull()),
         ("date_invalid", date.isNull()),
         ("amount_missing", amount.isNull()),
         ("amount_negative", amount < 0),
@@ -190,7 +190,7 @@ def payments_late_records(spark: SparkSession, base: str) -> DataFrame:
 
 def glp1_recipient_records(payments: DataFrame, columns: list[str]) -> DataFrame:
     """Distinct rows with a recipient and a studied brand in any product name."""
-    p = payments.where(NPI.isNotNull() & names_any_brand(NAMES))
+    p = payments.where(F.col(RECIPIENT).isNotNull() & names_any_brand(NAMES))
     return distinct_records(p, columns)
 
 
@@ -202,7 +202,7 @@ def top_paid_providers(spark: SparkSession, base: str, k: int = 100) -> DataFram
     """
     rows = glp1_recipient_records(Tables(spark, base).op_payments(),
                                   ["covered_recipient_npi", "total_amount_usd"])
-    per_npi = rows.groupBy(NPI.alias("npi")).agg(
+    per_npi = rows.groupBy(F.col(RECIPIENT).alias("npi")).agg(
         F.coalesce(F.sum("total_amount_usd"), F.lit(0.0)).alias("total_amount"),
         F.count_distinct("record_id").alias("n_records"))
     order = [F.col("total_amount").desc(), F.col("npi").asc()]
@@ -243,7 +243,7 @@ def monthly_payment_amounts(spark: SparkSession, base: str) -> DataFrame:
         .where(F.col("payment_date").isNotNull())
     return dated.groupBy("gnrc_name", F.trunc("payment_date", "month").alias("month")).agg(
         F.count_distinct("record_id").alias("n_records"),
-        F.count_distinct(NPI).alias("n_recipients"),
+        F.count_distinct(F.col(RECIPIENT)).alias("n_recipients"),
         F.coalesce(F.sum("total_amount_usd"), F.lit(0.0)).alias("total_amount"))
 
 
@@ -268,7 +268,7 @@ def payment_concentration(spark: SparkSession, base: str, top: int = 10) -> Data
     """
     rows = glp1_recipient_records(Tables(spark, base).op_payments(),
                                   ["covered_recipient_npi", "program_year", "total_amount_usd"])
-    per = rows.groupBy("program_year", NPI.alias("npi")).agg(
+    per = rows.groupBy("program_year", F.col(RECIPIENT).alias("npi")).agg(
         F.coalesce(F.sum("total_amount_usd"), F.lit(0.0)).alias("total"))
     w = Window.partitionBy("program_year").orderBy(F.col("total").desc(), F.col("npi").asc())
     ranked = per.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= top)
@@ -288,7 +288,7 @@ def payment_concentration(spark: SparkSession, base: str, top: int = 10) -> Data
 
 def approx_distinct_paid_recipients(spark: SparkSession, base: str) -> DataFrame:
     """Distinct paid recipients per generic and program year, by sketch."""
-    p = Tables(spark, base).op_payments().where(NPI.isNotNull())
+    p = Tables(spark, base).op_payments().where(F.col(RECIPIENT).isNotNull())
     labelled = p.select("covered_recipient_npi", "program_year",
                         F.explode(generics_named(NAMES)).alias("gnrc_name"))
     return approx_distinct(labelled, ["gnrc_name", "program_year"], "covered_recipient_npi",
