@@ -19,6 +19,10 @@ from rxpanel.session import scratch_path
 
 CORRUPT_COLUMN = "_corrupt_record"
 
+# Quoted empty fields ("") are read as this mark and turned back into empty
+# text, so they stay distinct from missing fields, which are read as null.
+EMPTY_MARK = "\u001e"
+
 # A field separator outside double quotes.
 _UNQUOTED_COMMA = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
@@ -44,8 +48,12 @@ def read_delimited(spark: SparkSession, path: str | list[str], schema: T.StructT
            .option("mode", "PERMISSIVE")
            .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
            .option("escape", '"')
+           .option("emptyValue", EMPTY_MARK)
            .option("multiLine", False)
            .csv(path))
+    raw = raw.select(*[F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+                       if isinstance(f.dataType, T.StringType) and f.name != CORRUPT_COLUMN
+                       else F.col(f.name) for f in read_schema.fields])
     n_fields = len(schema.fields)
     # The reader marks short rows as corrupt too, but they are kept: their
     # missing trailing fields are null.
