@@ -1,4 +1,4 @@
-"""Study tables and panel jobs against brute-force pandas on the sf0.01 tables.
+"""Study tables and panel jobs against brute-force pandas (sf0.01 and odd tables).
 
 The analysis set is small at this size, so it is collected once and every
 table is recomputed from it row by row in pandas and numpy.
@@ -6,6 +6,8 @@ table is recomputed from it row by row in pandas and numpy.
 
 from __future__ import annotations
 
+import os
+
 import pandas as pd
 import pytest
 
@@ -16,9 +18,14 @@ from rxpanel.sources.tables import Tables
 from .brute import welch
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def base(request, data_dir) -> str:
+    return os.path.join(data_dir, request.param)
+
+
 @pytest.fixture(scope="module")
-def analysis(spark, sf001) -> pd.DataFrame:
-    return panel.stored_analysis_set(spark, sf001).toPandas()
+def analysis(spark, base) -> pd.DataFrame:
+    return panel.stored_analysis_set(spark, base).toPandas()
 
 
 def _check_welch(row, want, rel=1e-6):
@@ -30,19 +37,19 @@ def _check_welch(row, want, rel=1e-6):
             assert row[k] == pytest.approx(want[k], rel=rel, abs=1e-9), k
 
 
-def test_table1_welch_overall(spark, sf001, analysis):
+def test_table1_welch_overall(spark, base, analysis):
     a = analysis.copy()
     a["ind"] = a.groupby("npi")["payment_encounter"].transform("max")
     want = welch(a.loc[a.ind == 1, "tot_day_suply"].tolist(), a.loc[a.ind == 0, "tot_day_suply"].tolist())
-    row = study_tables.table1_welch_overall(spark, sf001).first().asDict()
+    row = study_tables.table1_welch_overall(spark, base).first().asDict()
     _check_welch(row, want)
     assert row["npi_a"] == a.loc[a.ind == 1, "npi"].nunique()
 
 
-def test_table1_welch_by_year(spark, sf001, analysis):
+def test_table1_welch_by_year(spark, base, analysis):
     a = analysis.copy()
     a["ind"] = a.groupby(["npi", "year"])["payment_encounter"].transform("max")
-    got = {r["label"]: r.asDict() for r in study_tables.table1_welch_by_year(spark, sf001).collect()}
+    got = {r["label"]: r.asDict() for r in study_tables.table1_welch_by_year(spark, base).collect()}
     years = sorted(y for y in a.year.unique() if C.COUNTY_YEARS[0] <= y <= C.COUNTY_YEARS[-1])
     assert sorted(got) == [str(y) for y in years]
     for y in years:
@@ -51,30 +58,30 @@ def test_table1_welch_by_year(spark, sf001, analysis):
         _check_welch(got[str(y)], want)
 
 
-def test_table1_welch_by_drug(spark, sf001, analysis):
+def test_table1_welch_by_drug(spark, base, analysis):
     a = analysis.copy()
     a["ind"] = a.groupby(["npi", "gnrc_name"])["payment_encounter"].transform("max")
-    got = {r["label"]: r.asDict() for r in study_tables.table1_welch_by_drug(spark, sf001).collect()}
+    got = {r["label"]: r.asDict() for r in study_tables.table1_welch_by_drug(spark, base).collect()}
     assert sorted(got) == sorted(a.gnrc_name.unique())
     for g, s in a.groupby("gnrc_name"):
         want = welch(s.loc[s.ind == 1, "tot_day_suply"].tolist(), s.loc[s.ind == 0, "tot_day_suply"].tolist())
         _check_welch(got[g], want)
 
 
-def test_table1_means_by_year(spark, sf001, analysis):
+def test_table1_means_by_year(spark, base, analysis):
     a = analysis.copy()
     a["ind"] = a.groupby(["npi", "year"])["payment_encounter"].transform("max")
     want = a.groupby(["ind", "year"]).agg(m=("tot_day_suply", "mean"), n=("npi", "size"))
-    got = study_tables.table1_mean_days_by_year(spark, sf001).collect()
+    got = study_tables.table1_mean_days_by_year(spark, base).collect()
     assert len(got) == len(want)
     for r in got:
         w = want.loc[(r["pay_indicator"], r["year"])]
         assert r["n_rows"] == w.n and r["mean_days_supply"] == pytest.approx(w.m, rel=1e-9)
 
 
-def test_pay_indicator_by_npi(spark, sf001, analysis):
+def test_pay_indicator_by_npi(spark, base, analysis):
     a = analysis
-    got = {r["npi"]: r for r in panel.pay_indicator_by_npi(spark, sf001).collect()}
+    got = {r["npi"]: r for r in panel.pay_indicator_by_npi(spark, base).collect()}
     assert len(got) == a.npi.nunique()
     for npi, s in a.groupby("npi"):
         r = got[npi]
@@ -83,17 +90,17 @@ def test_pay_indicator_by_npi(spark, sf001, analysis):
         assert r["paid_years"] == s.loc[s.payment_encounter == 1, "year"].nunique()
 
 
-def test_benes_welch_uses_imputed_totals(spark, sf001, analysis):
+def test_benes_welch_uses_imputed_totals(spark, base, analysis):
     a = analysis.copy()
     suppressed = a.tot_benes.isna()
     a["b5"] = a.tot_benes.where(~suppressed, a.prscrb_in_partd.map({1: 5.0, 0: 0.0}))
     per = a.groupby("npi").agg(total=("b5", "sum"), ind=("payment_encounter", "max"))
     want = welch(per.loc[per.ind == 0, "total"].tolist(), per.loc[per.ind == 1, "total"].tolist())
-    _check_welch(study_tables.table2_benes_welch(spark, sf001).first().asDict(), want)
+    _check_welch(study_tables.table2_benes_welch(spark, base).first().asDict(), want)
 
 
-def test_grid_covers_each_provider_year_and_generic(spark, sf001):
-    rows = panel.with_enu_year(providers.claims_with_provider_frame(Tables(spark, sf001))).select(
+def test_grid_covers_each_provider_year_and_generic(spark, base):
+    rows = panel.with_enu_year(providers.claims_with_provider_frame(Tables(spark, base))).select(
         "npi", "gnrc_name", "enu_year").toPandas()
     names = set(rows.gnrc_name.dropna())
     want = set()
@@ -101,7 +108,7 @@ def test_grid_covers_each_provider_year_and_generic(spark, sf001):
         for y in range(max(int(enu), C.PANEL_START), C.PANEL_END + 1):
             for g in names:
                 want.add((npi, y, g))
-    grid = panel.provider_year_grid(spark, sf001).toPandas()
+    grid = panel.provider_year_grid(spark, base).toPandas()
     got = set(grid.itertuples(index=False, name=None))
     assert len(grid) == len(got)
     assert got == want
