@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from rxpanel import constants as C
 from rxpanel.functions.columns import enumeration_year, impute_suppressed
 from rxpanel.operators.fill import fill_downup
+from rxpanel.operators.joins import broadcast_if_small
 from rxpanel.plans.claims import glp1_extract
 from rxpanel.plans.payments import payment_labels_frame
 from rxpanel.plans.providers import claims_with_provider_frame
@@ -32,7 +33,7 @@ from rxpanel.sources.files import write_checkpoint
 from rxpanel.sources.tables import Tables
 
 # A grid is built by exploding the generic names inline up to this many
-# names; beyond it (never seen in practice) a broadcast-free join is used.
+# names; beyond it (never seen in practice) a bucketed equi-join is used.
 GRID_INLINE_NAME_LIMIT = 10_000
 
 PANEL_COLUMNS = ["npi", "year", "gnrc_name", "brnd_name", "tot_day_suply", "tot_benes",
@@ -59,16 +60,25 @@ def provider_years(rows: DataFrame) -> DataFrame:
             .distinct())
 
 
-def provider_year_grid_frame(rows: DataFrame) -> DataFrame:
-    """Exactly one row per (npi, year, generic name) of the balanced panel."""
+def provider_year_grid_frame(rows: DataFrame, inline_limit: int = GRID_INLINE_NAME_LIMIT) -> DataFrame:
+    """Exactly one row per (npi, year, generic name) of the balanced panel.
+
+    Up to ``inline_limit`` names are exploded inline. Beyond it the names are
+    spread over buckets of about that size; each provider-year is repeated
+    once per bucket and equi-joined with the names of its bucket (broadcast
+    after a size check), which yields the same grid without a cross join.
+    """
     years = provider_years(rows)
     names_df = rows.select("gnrc_name").distinct()
-    names = [r[0] for r in names_df.limit(GRID_INLINE_NAME_LIMIT + 1).collect()]
-    if len(names) <= GRID_INLINE_NAME_LIMIT:
+    names = [r[0] for r in names_df.limit(inline_limit + 1).collect()]
+    if len(names) <= inline_limit:
         literal = F.array(*[F.lit(n) for n in sorted(n for n in names if n is not None)],
                           *([F.lit(None).cast("string")] if None in names else []))
         return years.select("npi", "year", F.explode(literal).alias("gnrc_name"))
-    return years.crossJoin(names_df)
+    n_buckets = -(-names_df.count() // inline_limit)
+    bucketed = names_df.withColumn("_b", F.pmod(F.xxhash64("gnrc_name"), F.lit(n_buckets)))
+    spread = years.select("npi", "year", F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1)).cast("array<bigint>")).alias("_b"))
+    return spread.join(broadcast_if_small(bucketed), "_b").select("npi", "year", "gnrc_name")
 
 
 def balanced_panel_frame(rows: DataFrame) -> DataFrame:
