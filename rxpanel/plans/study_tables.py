@@ -95,6 +95,19 @@ def table2_years_practice_welch(spark: SparkSession, base: str) -> DataFrame:
     return welch_test(yp, "yrs_of_practice", "pay_indicator").select(*STAT_COLUMNS)
 
 
+def welch_total_days_by_provider(spark: SparkSession, base: str) -> DataFrame:
+    """Each provider's total days supply over the panel, paid versus unpaid, Welch test.
+
+    Table 1 compares panel rows; this compares providers: one grouping by npi
+    sums days supply over all years and drugs and takes the paid flag, then
+    the test runs on those sums.
+    """
+    per = stored_analysis_set(spark, base).groupBy("npi").agg(
+        F.sum("tot_day_suply").alias("total_days"),
+        F.max("payment_encounter").alias("pay_indicator"))
+    return welch_test(per, "total_days", "pay_indicator").select(*STAT_COLUMNS)
+
+
 def _gender_rows(spark: SparkSession, base: str) -> DataFrame:
     latest = latest_rows(stored_analysis_set(spark, base))
     return (latest.select("npi", "pay_indicator", gender_binary("pgender").alias("gender_binary"))

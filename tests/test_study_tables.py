@@ -99,6 +99,12 @@ def test_benes_welch_uses_imputed_totals(spark, base, analysis):
     _check_welch(study_tables.table2_benes_welch(spark, base).first().asDict(), want)
 
 
+def test_total_days_by_provider_welch(spark, base, analysis):
+    per = analysis.groupby("npi").agg(total=("tot_day_suply", "sum"), ind=("payment_encounter", "max"))
+    want = welch(per.loc[per.ind == 1, "total"].tolist(), per.loc[per.ind == 0, "total"].tolist())
+    _check_welch(study_tables.welch_total_days_by_provider(spark, base).first().asDict(), want)
+
+
 def test_grid_covers_each_provider_year_and_generic(spark, base):
     rows = panel.with_enu_year(providers.claims_with_provider_frame(Tables(spark, base))).select(
         "npi", "gnrc_name", "enu_year").toPandas()
