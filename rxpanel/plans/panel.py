@@ -105,41 +105,61 @@ def attach_payments(panel: DataFrame, labels: DataFrame) -> DataFrame:
             .withColumn("prscrb_in_partd", F.col("prscrb_in_partd").cast("int")))
 
 
-def analysis_frame(tables: Tables) -> DataFrame:
-    """The analysis set, lazily (with the balanced panel's columns kept)."""
-    panel = balanced_panel_frame(claims_with_provider_frame(tables))
-    return attach_payments(panel, payment_labels_frame(tables))
+def analysis_frame(tables: Tables, rows: DataFrame | None = None) -> DataFrame:
+    """The analysis set, lazily (with the balanced panel's columns kept).
 
+    ``rows`` are the prescribing rows with provider attributes; pass a stored
+    copy so the grid and the join read it instead of recomputing it twice.
+    """
+    rows = claims_with_provider_frame(tables) if rows is None else rows
+    return attach_payments(balanced_panel_frame(rows), payment_labels_frame(tables))
 
-_STORED: dict[tuple[str, str], str] = {}
 
+_STORED: dict[tuple[str, str, str], str] = {}
 
-def stored_analysis_set(spark: SparkSession, base: str) -> DataFrame:
-    """The analysis set with the panel attributes, stored once per session.
 
-    The first call writes the table below the checkpoint folder; later jobs
-    of the same session read the stored table instead of rebuilding it.
+def _stored(spark: SparkSession, base: str, name: str, build) -> DataFrame:
+    """``build()`` written below the checkpoint folder once per session, read back.
+
+    The first call writes the table; later jobs of the same session read the
+    stored table instead of rebuilding it.
     """
-    key = (spark.sparkContext.applicationId, base)
+    key = (spark.sparkContext.applicationId, base, name)
     path = _STORED.get(key)
     if path is None:
-        path = f"{checkpoint_root(spark)}/analysis_set/{abs(hash(key)):x}-{len(_STORED)}"
-        write_checkpoint(analysis_frame(Tables(spark, base)), "analysis_set", path=path)
+        path = f"{checkpoint_root(spark)}/{name}/{abs(hash(key)):x}-{len(_STORED)}"
+        write_checkpoint(build(), name, path=path)
         _STORED[key] = path
     return spark.read.parquet(path)
 
 
+def stored_claims_with_provider(spark: SparkSession, base: str) -> DataFrame:
+    """Prescribing rows with provider attributes, stored once per session.
+
+    The balanced panel reads these rows twice (for the provider-year grid and
+    for the join onto it), so they are computed and stored once.
+    """
+    return _stored(spark, base, "claims_with_provider_rows",
+                   lambda: claims_with_provider_frame(Tables(spark, base)))
+
+
+def stored_analysis_set(spark: SparkSession, base: str) -> DataFrame:
+    """The analysis set with the panel attributes, stored once per session."""
+    return _stored(spark, base, "analysis_set", lambda: analysis_frame(
+        Tables(spark, base), stored_claims_with_provider(spark, base)))
+
+
 # ---------------------------------------------------------------- jobs
 
 def provider_year_grid(spark: SparkSession, base: str) -> DataFrame:
     """Complete provider x year x generic grid of the panel."""
-    rows = with_enu_year(claims_with_provider_frame(Tables(spark, base)))
+    rows = with_enu_year(stored_claims_with_provider(spark, base))
     return provider_year_grid_frame(rows)
 
 
 def balanced_panel(spark: SparkSession, base: str) -> DataFrame:
     """Prescribing rows on the full grid, attributes carried across years."""
-    return balanced_panel_frame(claims_with_provider_frame(Tables(spark, base)))
+    return balanced_panel_frame(stored_claims_with_provider(spark, base))
 
 
 def panel_with_payments(spark: SparkSession, base: str) -> DataFrame:
