@@ -297,3 +297,19 @@ def prescriber_counts_by_pay_status_year(spark: SparkSession, base: str) -> Data
     return per.groupBy("gnrc_name", "year", "paid").agg(
         F.count(F.lit(1)).alias("n_prescribers"),
         F.coalesce(F.sum("days"), F.lit(0.0)).alias("total_day_supply"))
+
+
+def payment_amount_by_specialty_year(spark: SparkSession, base: str) -> DataFrame:
+    """Paid GLP-1 prescribers and their yearly payment totals, by type and year.
+
+    Each paid prescriber-year counts once per prescriber type it carries that
+    year, with the recipient's payment total for the year; the median comes
+    from a bounded quantile summary per group (relative rank error 1/10000).
+    """
+    rows = prescriber_rows(spark, base).where(F.col("payment_encounter") == 1)
+    per = rows.groupBy("prscrbr_type", "year", "npi").agg(
+        F.max("total_payment").alias("total_payment"))
+    return per.groupBy("prscrbr_type", "year").agg(
+        F.count(F.lit(1)).alias("n_paid_prescribers"),
+        F.sum("total_payment").alias("total_amount"),
+        F.percentile_approx("total_payment", 0.5, 10000).alias("median_amount"))

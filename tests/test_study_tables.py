@@ -105,6 +105,19 @@ def test_total_days_by_provider_welch(spark, base, analysis):
     _check_welch(study_tables.welch_total_days_by_provider(spark, base).first().asDict(), want)
 
 
+def test_payment_amount_by_specialty_year(spark, base, analysis):
+    paid = analysis[(analysis.prscrb_in_partd == 1) & (analysis.payment_encounter == 1)]
+    per = paid.groupby(["prscrbr_type", "year", "npi"], dropna=False).total_payment.max().reset_index()
+    got = panel.payment_amount_by_specialty_year(spark, base).collect()
+    assert len(got) == per.groupby(["prscrbr_type", "year"], dropna=False).ngroups
+    for r in got:
+        key = per.prscrbr_type.isna() if r["prscrbr_type"] is None else per.prscrbr_type == r["prscrbr_type"]
+        s = per[key & (per.year == r["year"])].total_payment.sort_values().to_numpy()
+        assert r["n_paid_prescribers"] == len(s)
+        assert r["total_amount"] == pytest.approx(s.sum(), rel=1e-9)
+        assert r["median_amount"] == s[max(0, -(-len(s) // 2) - 1)]
+
+
 def test_grid_covers_each_provider_year_and_generic(spark, base):
     rows = panel.with_enu_year(providers.claims_with_provider_frame(Tables(spark, base))).select(
         "npi", "gnrc_name", "enu_year").toPandas()
