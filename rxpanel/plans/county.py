@@ -15,7 +15,7 @@ from rxpanel.functions.columns import zip5
 from rxpanel.operators.joins import broadcast_if_small
 from rxpanel.plans.panel import stored_analysis_set
 from rxpanel.session import scratch_path
-from rxpanel.sources.files import write_checkpoint
+from rxpanel.sources.files import stored_once, write_checkpoint
 from rxpanel.sources.tables import Tables
 
 MEASURE_COLUMNS = list(C.COUNTY_MEASURES.values())
@@ -72,10 +72,20 @@ def provider_zip_rows(analysis: DataFrame) -> DataFrame:
             .agg(F.max("payment_encounter").cast("int").alias("pay_indicator")))
 
 
+def stored_context(spark: SparkSession, base: str) -> DataFrame:
+    """County context per (zip, year), built once per session and stored.
+
+    The context is keyed by ZIP and year, so its size follows the number of
+    ZIP codes, not the data volume; storing it lets the broadcast size check
+    and the joins read it without rebuilding the four-table join each time.
+    """
+    return stored_once(spark, base, "county_context_rows", lambda: context_frame(Tables(spark, base)))
+
+
 def provider_zip_panel_frame(spark: SparkSession, base: str) -> DataFrame:
     """Provider-ZIP-years with payment flag and county context."""
     zips = provider_zip_rows(stored_analysis_set(spark, base))
-    ctx = broadcast_if_small(context_frame(Tables(spark, base)))
+    ctx = broadcast_if_small(stored_context(spark, base))
     joined = zips.join(ctx, ["zip", "year"])
     density = F.when(F.col("area_sqmi") != 0, F.col("population") / F.col("area_sqmi"))
     return joined.withColumn("res_per_sqmi", density).select(*ZIP_PANEL_COLUMNS)
@@ -146,7 +156,7 @@ def county_context_coverage(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     choice = broadcast_if_small(zip_county_choice(t.zip_county(), t.county_rankings())
                                 .select("zip", "year", F.lit(True).alias("_known")))
-    ctx = context_frame(t)
+    ctx = stored_context(spark, base)
     has_measures = broadcast_if_small(ctx.select(
         "zip", "year", F.greatest(*[F.col(c).isNotNull() for c in MEASURE_COLUMNS]).alias("_measured")))
     rows = zips.join(choice, ["zip", "year"], "left").join(has_measures, ["zip", "year"], "left")

@@ -28,8 +28,7 @@ from rxpanel.operators.joins import broadcast_if_small
 from rxpanel.plans.claims import glp1_extract
 from rxpanel.plans.payments import payment_labels_frame
 from rxpanel.plans.providers import claims_with_provider_frame
-from rxpanel.session import checkpoint_root
-from rxpanel.sources.files import write_checkpoint
+from rxpanel.sources.files import stored_once
 from rxpanel.sources.tables import Tables
 
 # A grid is built by exploding the generic names inline up to this many
@@ -115,37 +114,19 @@ def analysis_frame(tables: Tables, rows: DataFrame | None = None) -> DataFrame:
     return attach_payments(balanced_panel_frame(rows), payment_labels_frame(tables))
 
 
-_STORED: dict[tuple[str, str, str], str] = {}
-
-
-def _stored(spark: SparkSession, base: str, name: str, build) -> DataFrame:
-    """``build()`` written below the checkpoint folder once per session, read back.
-
-    The first call writes the table; later jobs of the same session read the
-    stored table instead of rebuilding it.
-    """
-    key = (spark.sparkContext.applicationId, base, name)
-    path = _STORED.get(key)
-    if path is None:
-        path = f"{checkpoint_root(spark)}/{name}/{abs(hash(key)):x}-{len(_STORED)}"
-        write_checkpoint(build(), name, path=path)
-        _STORED[key] = path
-    return spark.read.parquet(path)
-
-
 def stored_claims_with_provider(spark: SparkSession, base: str) -> DataFrame:
     """Prescribing rows with provider attributes, stored once per session.
 
     The balanced panel reads these rows twice (for the provider-year grid and
     for the join onto it), so they are computed and stored once.
     """
-    return _stored(spark, base, "claims_with_provider_rows",
+    return stored_once(spark, base, "claims_with_provider_rows",
                    lambda: claims_with_provider_frame(Tables(spark, base)))
 
 
 def stored_analysis_set(spark: SparkSession, base: str) -> DataFrame:
     """The analysis set with the panel attributes, stored once per session."""
-    return _stored(spark, base, "analysis_set", lambda: analysis_frame(
+    return stored_once(spark, base, "analysis_set", lambda: analysis_frame(
         Tables(spark, base), stored_claims_with_provider(spark, base)))
 
 

@@ -9,6 +9,7 @@ cannot be parsed, are rejected.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -130,6 +131,25 @@ def write_checkpoint(df: DataFrame, name: str, partition_by: list[str] | None =
     return back.select(*df.columns)
 
 
+_STORED: dict[tuple[str, str, str], str] = {}
+
+
+def stored_once(spark: SparkSession, base: str, name: str,
+                build: Callable[[], DataFrame]) -> DataFrame:
+    """``build()`` written below the checkpoint folder once per session, read back.
+
+    The first call for a (session, input folder, name) writes the table; later
+    jobs of the same session read the stored table instead of rebuilding it.
+    """
+    key = (spark.sparkContext.applicationId, base, name)
+    path = _STORED.get(key)
+    if path is None:
+        path = scratch_path(spark, name)
+        write_checkpoint(build(), name, path=path)
+        _STORED[key] = path
+    return spark.read.parquet(path)
+
+
 def write_csv_na(df: DataFrame, path: str) -> None:
     """Write one CSV folder with a header row and ``NA`` for missing values."""
     (df.write.mode("overwrite")
