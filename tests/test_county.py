@@ -60,3 +60,12 @@ def test_county_paid_share_matches_brute_force(spark, base, zip_panel):
         w = want.loc[(r["fips"], r["year"])]
         assert r["n_providers"] == w.n and r["n_paid"] == w.paid
         assert r["paid_share"] == pytest.approx(w.paid / w.n)
+
+
+def test_county_context_keys_and_choice(spark, base):
+    ctx = county.county_context(spark, base).toPandas()
+    assert not ctx.duplicated(["zip", "year"]).any()
+    assert set(ctx.year) <= set(C.COUNTY_YEARS)
+    choice = county.zip_to_county(spark, base).toPandas().set_index(["zip", "year"]).fips
+    for r in ctx.itertuples(index=False):
+        assert choice.loc[(r.zip, r.year)] == r.fips
