@@ -2,7 +2,8 @@
 
 Construction:
 
-1. Prescribing rows with registry attributes (``claims_with_provider``).
+1. Prescribing rows with registry attributes (``claims_with_provider``),
+   stored once per session: the grid and the join below both read them.
 2. A grid: every provider from max(enumeration year, 2018) to 2023, crossed
    with every generic name seen. The generic names are a handful of drug
    spellings, so the grid is built by exploding that short list on each
