@@ -7,7 +7,8 @@ Construction:
 2. A grid: every provider from max(enumeration year, 2018) to 2023, crossed
    with every generic name seen. The generic names are a handful of drug
    spellings, so the grid is built by exploding that short list on each
-   provider-year row (no join); the list is checked for size first.
+   provider-year row (no join); the list is checked for size first, and
+   past the limit a bucketed equi-join yields the same grid.
 3. Left join of the prescribing rows onto the grid, attributes carried
    across years (down then up), missing days supply set to zero.
 4. Left join of the payment labels by (npi, year, generic), keeping the
