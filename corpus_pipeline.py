@@ -17,7 +17,7 @@ from rxpanel.llm.batches import read_corpus_table
 from rxpanel.llm.bpe import encode_texts, load_bpe
 from rxpanel.llm.leaks import drop_leaked
 from rxpanel.llm.quality import score_quality, train_quality, trains_quality
-from rxpanel.llm.secrets import redact_secrets
+from rxpanel.llm.credentials import redact_secrets
 from rxpanel.llm.simhash import drop_near_duplicates
 from rxpanel.sources.files import write_checkpoint
 

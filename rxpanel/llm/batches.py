@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rxpanel.sources.tables import table_location
 
@@ -36,9 +37,9 @@ def map_texts(df: DataFrame, text: str, added: str,
     texts to the new columns. Null texts arrive as empty ones. Columns of ``df``
     that carry the name of an added one are replaced.
     """
-    new = df.sparkSession.createDataFrame([], added).schema
+    new = StructType.fromDDL(added)
     kept = [f for f in df.schema.fields if f.name not in new.names]
-    schema = type(new)(kept + new.fields)
+    schema = StructType(kept + new.fields)
     source = df if text not in new.names else df.withColumn("_text", df[text])
     column = text if text not in new.names else "_text"
 
