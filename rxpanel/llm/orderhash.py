@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rxpanel.llm.batches import map_texts
 
 RUN_CHARS = 8
-SLOTS = 64
+SLOTS = 32
 CHOSEN = 2
 SLOT_DIGITS = 4
 
@@ -83,14 +83,14 @@ def fingerprint(text: str, block: int = 4096) -> str:
 def add_order_fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Add a fingerprint column for each text column: ``columns`` maps new names to text columns.
 
-    Null texts count as empty. Equal texts have equal fingerprints. Rows stay; the
-    text columns themselves aren't returned.
+    Null texts count as empty. Equal texts have equal fingerprints. All rows and
+    columns stay; columns named like a new one are replaced.
     """
     def make() -> Callable[[list[str]], dict[str, list]]:
         return lambda texts: {"_fingerprint": [fingerprint(t) for t in texts]}
 
     for name, text in columns.items():
-        df = map_texts(df, text, "_fingerprint string", make).drop(text).withColumnRenamed("_fingerprint", name)
+        df = map_texts(df, text, "_fingerprint string", make).withColumn(name, F.col("_fingerprint")).drop("_fingerprint")
     return df
 
 

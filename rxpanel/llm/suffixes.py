@@ -24,17 +24,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxpanel.llm.batches import by_size, read_corpus_table
-from rxpanel.sources.files import write_checkpoint
 
 LENGTH = 400
 REACH = 128  # an anchor is among so many first bytes of its string
 PREFIX = LENGTH - REACH + 1
 GRAM = 16
-RANGE_SUFFIXES = 20_000  # suffixes merged by one task, about
+RANGES_PER_PARTITION = 8  # merged one after the other, so that a task holds an eighth of its share
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -144,24 +143,45 @@ def front_decode(shared: list[int], lengths: list[int], rests: bytes) -> Iterato
         yield n, text
 
 
+def anchor_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per anchor: doc, key (the prefix hash) and place.
+
+    ``place`` packs the anchor with its distances to the last and first start. It
+    is negative where the same rows hold the prefix more than once. Such anchors
+    count in any case, and all but one get a key of their own, which spreads
+    frequent prefixes.
+    """
+    for rows in by_size(frames, "text"):
+        parts = [anchors(t.encode("utf-8", "replace")) for t in rows["text"]]
+        at, first, last, key = (np.concatenate(x) for x in zip(*parts))
+        doc = np.repeat(rows["doc"].to_numpy(), [len(p[0]) for p in parts])
+        place = at << 16 | (at - first) << 8 | (at - last)
+        _, one, index, count = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
+        own = key ^ (doc + at) * 0x5851F42D4C957F2D
+        own[one] = key[one]
+        yield pd.DataFrame({"doc": doc, "key": own, "place": np.where(count[index] > 1, ~place, place)})
+
+
 def make_runs(frames: Iterator[pd.DataFrame], ranges: int) -> Iterator[pd.DataFrame]:
     """Sorted, front-coded runs for each range of prefix hashes, and what is settled at once.
 
-    A settled row has range -1 and names the document, first and last start of
+    A settled row has no run and names the document, first and last start of
     repeated strings. Left contexts travel beside the suffixes.
     """
     for rows in by_size(frames, "text", 8_000_000):
         held: dict[tuple[bytes, bytes], list[tuple[int, int, int]]] = {}
         for doc, text, places in zip(rows["doc"], rows["text"], rows["places"]):
             data = text.encode("utf-8", "replace")
-            for place in places:
-                at, first, last = place["at"], place["first"], place["last"]
-                key = int(place["prefix"]).to_bytes(8, "big", signed=True)
-                held.setdefault((key + data[at:last + LENGTH], data[first:at]), []).append((doc, first, last))
+            places = np.where(places < 0, ~places, places)
+            starts = places >> 16
+            keys = Hashes(data).of(PREFIX, starts).byteswap().tobytes()
+            for i, (at, left, right) in enumerate(zip(starts.tolist(), (places >> 8 & 255).tolist(), (places & 255).tolist())):
+                suffix = keys[8 * i:8 * i + 8] + data[at:at - right + LENGTH]
+                held.setdefault((suffix, data[at - left:at]), []).append((doc, at - left, at - right))
         settled = [w for where in held.values() if len(where) > 1 for w in where]
         if settled:
             doc, first, last = zip(*settled)
-            yield pd.DataFrame({"range": -1, "doc": doc, "first": first, "last": last, "run": None})
+            yield pd.DataFrame({"range": np.array(doc) % ranges, "doc": doc, "first": first, "last": last, "run": None})
         parts: dict[int, list] = {}
         for (suffix, left), where in held.items():
             parts.setdefault(int.from_bytes(suffix[:8], "big") % ranges, []).append((suffix, left, where[0], len(where) > 1))
@@ -173,7 +193,7 @@ def make_runs(frames: Iterator[pd.DataFrame], ranges: int) -> Iterator[pd.DataFr
                          "lefts": [s[1] for s in part], "docs": [s[2][0] for s in part],
                          "firsts": [s[2][1] for s in part], "settled": [s[3] for s in part]})
         if runs:
-            yield pd.DataFrame({"range": list(parts), "doc": None, "first": None, "last": None, "run": runs})
+            yield pd.DataFrame({"range": list(parts), "doc": 0, "first": 0, "last": 0, "run": runs})
 
 
 def repeated_starts(members: list[tuple[int, bytes, bytes, int, int, bool]]) -> list[tuple[int, int, int]]:
@@ -205,10 +225,11 @@ def repeated_starts(members: list[tuple[int, bytes, bytes, int, int, bool]]) ->
 
 
 def merge_range(frame: pd.DataFrame) -> pd.DataFrame:
-    """Merge all runs of one range and find the repeated strings in it."""
-    runs = list(frame["run"])
+    """Merge all runs of one range and find the repeated strings in it; settled rows pass through."""
+    runs = list(frame["run"].dropna())
     decoded = [front_decode(r["shared"], r["lengths"], r["rests"]) for r in runs]
-    taken, group, found = [0] * len(runs), [], []
+    settled = frame.loc[frame["run"].isna(), ["doc", "first", "last"]]
+    taken, group, found = [0] * len(runs), [], list(settled.itertuples(index=False, name=None))
 
     def close() -> None:
         if len(group) > 1:
@@ -229,26 +250,16 @@ def merge_range(frame: pd.DataFrame) -> pd.DataFrame:
 
 def find_repeats(texts: DataFrame) -> DataFrame:
     """(doc, first, last): starts of repeated strings in texts (doc, text), in bytes."""
-    def anchor_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in by_size(frames, "text"):
-            parts = [anchors(t.encode("utf-8", "replace")) for t in rows["text"]]
-            at, first, last, prefix = (np.concatenate(x) for x in zip(*parts))
-            doc = np.repeat(rows["doc"].to_numpy(), [len(p[0]) for p in parts])
-            yield pd.DataFrame({"doc": doc, "at": at, "first": first, "last": last, "prefix": prefix})
-
-    found = write_checkpoint(texts.mapInPandas(
-        anchor_rows, "doc bigint, at int, first int, last int, prefix bigint"), "suffix-anchors")
-    again = found.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1").select("prefix")
-    places = write_checkpoint(found.join(again, "prefix").groupBy("doc").agg(
-        F.collect_list(F.struct("at", "first", "last", "prefix")).alias("places")), "suffix-places")
-    ranges = 1 + (places.agg(F.sum(F.size("places"))).first()[0] or 0) // RANGE_SUFFIXES
+    key = Window.partitionBy("key")
+    places = (texts.mapInPandas(anchor_rows, "doc bigint, key bigint, place bigint")
+              .withColumn("again", F.count("*").over(key)).where("place < 0 or again > 1")
+              .groupBy("doc").agg(F.collect_list("place").alias("places")))
+    ranges = RANGES_PER_PARTITION * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     run = ("run struct<shared: array<int>, lengths: array<int>, rests: binary, lefts: array<binary>, "
            "docs: array<bigint>, firsts: array<int>, settled: array<boolean>>")
-    runs = write_checkpoint(texts.join(places, "doc").select("doc", "text", "places").mapInPandas(
-        lambda frames: make_runs(frames, ranges), f"range bigint, doc bigint, first int, last int, {run}"), "suffix-runs")
-    merged = runs.where("range >= 0").select("range", "run").groupBy("range").applyInPandas(
-        merge_range, "doc bigint, first int, last int")
-    return runs.where("range < 0").select("doc", "first", "last").union(merged)
+    runs = texts.join(places, "doc").select("doc", "text", "places").mapInPandas(
+        lambda frames: make_runs(frames, ranges), f"range bigint, doc bigint, first int, last int, {run}")
+    return runs.groupBy("range").applyInPandas(merge_range, "doc bigint, first int, last int")
 
 
 def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
