@@ -9,8 +9,6 @@ from __future__ import annotations
 
 # Prescribing files cover 2017-2023; payments 2018-2023; the balanced panel
 # runs 2018-2023; county tables cover 2018-2022.
-PARTD_YEARS = tuple(range(2017, 2024))
-PAYMENT_YEARS = tuple(range(2018, 2024))
 PANEL_START = 2018
 PANEL_END = 2023
 COUNTY_YEARS = tuple(range(2018, 2023))
@@ -113,10 +111,5 @@ PANEL_FILL_COLUMNS = (
 )
 
 
-def brand_to_generic() -> list[tuple[str, str]]:
-    """(brand, generic) pairs of the studied drugs."""
-    return [(b, g) for g, brands in BRANDS_BY_GENERIC.items() for b in brands]
-
-
 def all_brands() -> list[str]:
     return [b for brands in BRANDS_BY_GENERIC.values() for b in brands]

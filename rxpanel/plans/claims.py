@@ -185,33 +185,18 @@ def snapshot_join_coverage(spark: SparkSession, base: str) -> DataFrame:
 def recipient_name_mismatch(spark: SparkSession, base: str) -> DataFrame:
     """Recipients whose payment last names never equal their prescribing names.
 
-    Names are compared trimmed and upper case. Both sides are first reduced
-    to distinct (npi, name) pairs, so a recipient with a huge number of
-    payments contributes only its few distinct names to the later shuffles.
+    Names are compared trimmed and upper case. Each side is read once
+    and reduced to one row per provider with its few distinct names, partly
+    before the shuffle, so a recipient with very many payments costs little.
     """
     t = Tables(spark, base)
     def norm(c: str):
         return F.upper(F.trim(F.col(c)))
 
-    pay = (t.op_payments().where(F.col("covered_recipient_npi").isNotNull())
-           .select(F.col("covered_recipient_npi").alias("npi"),
-                   norm("covered_recipient_last_name").alias("name")).distinct())
-    rx = (t.partd_claims()
-          .select(F.col("prscrbr_npi").alias("npi"), norm("prscrbr_last_org_name").alias("name"))
-          .distinct())
-    both = pay.select("npi").distinct().join(rx.select("npi").distinct(), "npi")
-    shared = pay.where(F.col("name").isNotNull()).join(
-        rx.where(F.col("name").isNotNull()), ["npi", "name"]).select("npi").distinct()
-    mismatched = both.join(shared, "npi", "left_anti")
-
-    def names(side: DataFrame) -> DataFrame:
-        return (side.join(mismatched, "npi", "left_semi")
-                .groupBy("npi").agg(F.array_sort(F.collect_list("name")).alias("names")))
-
-    return (mismatched
-            .join(names(pay).withColumnRenamed("names", "payment_names"), "npi", "left")
-            .join(names(rx).withColumnRenamed("names", "claim_names"), "npi", "left")
-            .select("npi",
-                    F.coalesce("payment_names", F.array().cast("array<string>")).alias("payment_names"),
-                    F.coalesce("claim_names", F.array().cast("array<string>")).alias("claim_names")))
+    def names(side: DataFrame, npi: str, name: str, out: str) -> DataFrame:
+        return side.where(F.col(npi).isNotNull()).groupBy(F.col(npi).alias("npi")).agg(
+            F.array_sort(F.collect_set(norm(name))).alias(out))
 
+    paid = names(t.op_payments(), "covered_recipient_npi", "covered_recipient_last_name", "payment_names")
+    prescribing = names(t.partd_claims(), "prscrbr_npi", "prscrbr_last_org_name", "claim_names")
+    return paid.join(prescribing, "npi").where(~F.arrays_overlap("payment_names", "claim_names"))

@@ -14,7 +14,6 @@ from rxpanel import constants as C
 from rxpanel.functions.columns import zip5
 from rxpanel.operators.joins import broadcast_if_small
 from rxpanel.plans.panel import stored_analysis_set
-from rxpanel.session import scratch_path
 from rxpanel.sources.files import stored_once, write_checkpoint
 from rxpanel.sources.tables import Tables
 
@@ -111,8 +110,9 @@ def zip_to_county(spark: SparkSession, base: str) -> DataFrame:
 
 def county_context(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """County context per ZIP and year, stored for reuse by later runs."""
-    path = out or scratch_path(spark, "county_context")
-    return write_checkpoint(context_frame(Tables(spark, base)), "county_context", path=path)
+    if out is None:
+        return stored_context(spark, base)
+    return write_checkpoint(context_frame(Tables(spark, base)), "county_context", path=out)
 
 
 def provider_zip_panel(spark: SparkSession, base: str) -> DataFrame:

@@ -5,10 +5,7 @@ Construction:
 1. Prescribing rows with registry attributes (``claims_with_provider``),
    stored once per session: the grid and the join below both read them.
 2. A grid: every provider from max(enumeration year, 2018) to 2023, crossed
-   with every generic name seen. The generic names are a handful of drug
-   spellings, so the grid is built by exploding that short list on each
-   provider-year row (no join); the list is checked for size first, and
-   past the limit a bucketed equi-join yields the same grid.
+   with every generic name seen, by an equi-join on buckets of names.
 3. Left join of the prescribing rows onto the grid, attributes carried
    across years (down then up), missing days supply set to zero.
 4. Left join of the payment labels by (npi, year, generic), keeping the
@@ -33,9 +30,8 @@ from rxpanel.plans.providers import claims_with_provider_frame
 from rxpanel.sources.files import stored_once
 from rxpanel.sources.tables import Tables
 
-# A grid is built by exploding the generic names inline up to this many
-# names; beyond it (never seen in practice) a bucketed equi-join is used.
-GRID_INLINE_NAME_LIMIT = 10_000
+# Generic names that share one bucket of the equi-join that builds the grid.
+GRID_NAMES_PER_BUCKET = 10_000
 
 PANEL_COLUMNS = ["npi", "year", "gnrc_name", "brnd_name", "tot_day_suply", "tot_benes",
                  "prscrb_in_partd", "prscrbr_type", "prscrbr_last_org_name",
@@ -54,31 +50,27 @@ def with_enu_year(rows: DataFrame) -> DataFrame:
 
 def provider_years(rows: DataFrame) -> DataFrame:
     """Distinct (npi, year) from each provider's start year through the panel end."""
-    start = F.greatest(F.col("enu_year"), F.lit(float(C.PANEL_START))).cast("int")
+    start = F.greatest(F.col("enu_year"), F.lit(float(C.PANEL_START)))
     pairs = rows.select("npi", "enu_year").distinct()
+    # A year too large for an integer gives no years, like any start after the end.
     return (pairs.where(start <= C.PANEL_END)
-            .select("npi", F.explode(F.sequence(start, F.lit(C.PANEL_END))).alias("year"))
+            .select("npi", F.explode(F.sequence(start.try_cast("int"), F.lit(C.PANEL_END))).alias("year"))
             .distinct())
 
 
-def provider_year_grid_frame(rows: DataFrame, inline_limit: int = GRID_INLINE_NAME_LIMIT) -> DataFrame:
+def provider_year_grid_frame(rows: DataFrame, names_per_bucket: int = GRID_NAMES_PER_BUCKET) -> DataFrame:
     """Exactly one row per (npi, year, generic name) of the balanced panel.
 
-    Up to ``inline_limit`` names are exploded inline. Beyond it the names are
-    spread over buckets of about that size; each provider-year is repeated
-    once per bucket and equi-joined with the names of its bucket (broadcast
-    after a size check), which yields the same grid without a cross join.
+    The names are spread over buckets of about ``names_per_bucket``. Each
+    provider-year is repeated once per bucket and equi-joined with the names
+    of its bucket, so the grid needs no cross join for any number of names.
     """
     years = provider_years(rows)
-    names_df = rows.select("gnrc_name").distinct()
-    names = [r[0] for r in names_df.limit(inline_limit + 1).collect()]
-    if len(names) <= inline_limit:
-        literal = F.array(*[F.lit(n) for n in sorted(n for n in names if n is not None)],
-                          *([F.lit(None).cast("string")] if None in names else []))
-        return years.select("npi", "year", F.explode(literal).alias("gnrc_name"))
-    n_buckets = -(-names_df.count() // inline_limit)
-    bucketed = names_df.withColumn("_b", F.pmod(F.xxhash64("gnrc_name"), F.lit(n_buckets)))
-    spread = years.select("npi", "year", F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1)).cast("array<bigint>")).alias("_b"))
+    names = rows.select("gnrc_name").distinct()
+    n_buckets = max(1, -(-names.count() // names_per_bucket))
+    bucketed = names.withColumn("_b", F.pmod(F.xxhash64("gnrc_name"), F.lit(n_buckets)))
+    buckets = F.sequence(F.lit(0), F.lit(n_buckets - 1)).cast("array<bigint>")
+    spread = years.select("npi", "year", F.explode(buckets).alias("_b"))
     return spread.join(broadcast_if_small(bucketed), "_b").select("npi", "year", "gnrc_name")
 
 

@@ -48,26 +48,24 @@ def dedupe_payments(payments: DataFrame) -> DataFrame:
     """One row per (recipient, file year, product names 1-4) with year totals.
 
     A single grouping by the dedupe key keeps one whole row per group (the
-    least record_id, with its other columns) and the group's row count and
-    dollar sum; a window over the already reduced groups then adds the
-    recipient-year totals. Names are upper-cased after the choice.
+    least record_id, with its other columns). The recipient-year totals are
+    joined on, so a recipient with very many payments is summed before the
+    shuffle and its rows can be split. Names are upper-cased after the choice.
     """
     key = [F.col(RECIPIENT).alias("npi"), F.col("file_year").alias("year"), *[F.col(c) for c in DEDUPE_KEY_NAMES]]
     kept = F.min(F.struct("record_id", "drug_name_5", "total_amount_usd", "date_of_payment"))
-    groups = payments.groupBy(*key).agg(
-        kept.alias("_row"),
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("total_amount_usd").alias("_amount"))
-    w = Window.partitionBy("npi", "year")
-    return groups.select(
+    groups = payments.groupBy(*key).agg(kept.alias("_row"))
+    totals = year_totals(payments).withColumnsRenamed({"npi": "_npi", "year": "_year"})
+    same = F.col("npi").eqNullSafe(F.col("_npi")) & F.col("year").eqNullSafe(F.col("_year"))
+    return groups.join(totals, same).select(
         "npi", "year",
         *[F.upper(c).alias(c) for c in DEDUPE_KEY_NAMES],
         F.upper("_row.drug_name_5").alias("drug_name_5"),
         F.col("_row.record_id").alias("record_id"),
         F.col("_row.total_amount_usd").alias("total_amount_usd"),
         parse_mdy(F.col("_row.date_of_payment")).alias("payment_date"),
-        F.sum("_n").over(w).alias("num_payments"),
-        F.coalesce(F.sum("_amount").over(w), F.lit(0.0)).alias("total_payment"),
+        "num_payments",
+        "total_payment",
     )
 
 

@@ -92,13 +92,13 @@ HISTORY_ATTRIBUTES = ["ploczip", "pcredential", "taxonomy_code"]
 def attribute_history(snapshots: DataFrame) -> DataFrame:
     """Spans of unchanged (ZIP, credential, taxonomy) per provider.
 
-    Snapshots are ordered by (year, month; a missing month counts as the
-    start of its year). Repeated (npi, year, month) rows are reduced to one
+    Snapshots are ordered by (year, month; a missing month, or one outside
+    1-12, counts as the start of its year). Repeated (npi, year, month) rows are reduced to one
     first. A new span starts whenever any attribute differs from the
     previous snapshot (nulls compare equal). valid_to is the first day of the
     next span (exclusive), null for the current span.
     """
-    period = (F.col("year") * 100 + F.coalesce(F.col("month"), F.lit(0))).alias("period")
+    period = (F.col("year") * 100 + F.when(F.col("month").between(1, 12), F.col("month")).otherwise(0)).alias("period")
     one = keep_max(snapshots.select("npi", period, *HISTORY_ATTRIBUTES), ["npi", "period"], [])
     w = Window.partitionBy("npi").orderBy("period")
     changed = F.lit(False)

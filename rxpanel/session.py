@@ -8,7 +8,7 @@ again by later runs.
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
 
@@ -46,7 +46,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     because a machine-local folder would not survive the loss of that machine.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    # The setting comes first: Spark's own checkpoint folder lies below it and is new in each session.
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
@@ -69,11 +70,6 @@ def table_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tables/{name}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be used by local tools."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, using the Hadoop file system of the session."""
     jvm = spark.sparkContext._jvm
@@ -93,15 +89,32 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small marker file (used to record applied batches)."""
+def files_digest(spark: SparkSession, folder: str) -> str:
+    """Digest of the paths, sizes and modification times of all files below ``folder``."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    out = p.getFileSystem(conf).create(p, True)
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(p, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:24]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that appears whole or not at all."""
+    jvm = spark.sparkContext._jvm
+    target, part = (jvm.org.apache.hadoop.fs.Path(x) for x in (path, f"{path}.{uuid.uuid4().hex}.part"))
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(part, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    if not fs.rename(part, target):
+        raise FileExistsError(path)
 
 
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in ("1", "true", "yes")
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly in ``path`` (empty when it does not exist)."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile()) if fs.exists(p) else []

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rxpanel.session import scratch_path
+from rxpanel.session import exists, files_digest, scratch_path, table_path
 
 CORRUPT_COLUMN = "_corrupt_record"
 
@@ -91,27 +91,15 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
 
 def read_parquet_by_pattern(spark: SparkSession, folder: str, pattern: str,
                             schema: T.StructType | None = None) -> DataFrame:
-    """Read every Parquet file below ``folder`` whose name matches ``pattern``.
+    """Read every Parquet table in ``folder`` whose name matches ``pattern``.
 
-    One scan lists the folder tree recursively, so a hundred yearly files are
-    planned and read as a single job.
+    A table may be one file or a folder of part files. All of them are planned
+    and read as a single scan.
     """
-    reader = (spark.read.option("recursiveFileLookup", "true")
-              .option("pathGlobFilter", pattern))
+    reader = spark.read.option("recursiveFileLookup", "true")
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(folder)
-
-
-def read_csv_by_pattern(spark: SparkSession, folder: str, pattern: str,
-                        schema: T.StructType) -> DataFrame:
-    """Read every delimited file below ``folder`` whose name matches ``pattern``."""
-    return (spark.read.schema(schema)
-            .option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", pattern)
-            .option("header", True)
-            .option("escape", '"')
-            .csv(folder))
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def write_checkpoint(df: DataFrame, name: str, partition_by: list[str] | None = None,
@@ -131,22 +119,21 @@ def write_checkpoint(df: DataFrame, name: str, partition_by: list[str] | None =
     return back.select(*df.columns)
 
 
-_STORED: dict[tuple[str, str, str], str] = {}
+# Part of every stored table's name; raise it when a stored table's meaning changes.
+STORED_VERSION = 1
 
 
 def stored_once(spark: SparkSession, base: str, name: str,
                 build: Callable[[], DataFrame]) -> DataFrame:
-    """``build()`` written below the checkpoint folder once per session, read back.
+    """``build()`` written below the checkpoint folder once, read back.
 
-    The first call for a (session, input folder, name) writes the table; later
-    jobs of the same session read the stored table instead of rebuilding it.
+    The table's name holds a digest of the input files' paths, sizes and times.
+    Later jobs and sessions read the stored table as long as the input stays the
+    same, and build a new one when it changes.
     """
-    key = (spark.sparkContext.applicationId, base, name)
-    path = _STORED.get(key)
-    if path is None:
-        path = scratch_path(spark, name)
+    path = table_path(spark, f"{name}/{STORED_VERSION}-{files_digest(spark, base)}")
+    if not exists(spark, f"{path}/_SUCCESS"):
         write_checkpoint(build(), name, path=path)
-        _STORED[key] = path
     return spark.read.parquet(path)
 
 

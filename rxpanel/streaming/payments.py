@@ -29,13 +29,11 @@ PAYMENT_FILE_PATTERN = "op_payments*.parquet"
 
 def payment_stream(spark: SparkSession, folder: str, pattern: str = PAYMENT_FILE_PATTERN,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Payment files below ``folder`` matching ``pattern``, as a stream."""
-    reader = (spark.readStream.schema(OP_PAYMENTS_SCHEMA)
-              .option("pathGlobFilter", pattern)
-              .option("recursiveFileLookup", "true"))
+    """Payment tables in ``folder`` matching ``pattern`` (files or folders of part files), as a stream."""
+    reader = spark.readStream.schema(OP_PAYMENTS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def _epoch_writer(sink: str, finish=None):
@@ -101,13 +99,14 @@ def start_totals_stream(spark: SparkSession, source: str, checkpoint: str, sink:
             .start())
 
 
-def streaming_first_payment(spark: SparkSession, base: str) -> DataFrame:
+def streaming_first_payment(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     """First payment dates per recipient and drug, maintained by a stream.
 
     Streams the payment files found below ``base`` until all available rows
-    are processed and returns the resulting table.
+    are processed and returns the resulting table. ``run`` names the folder of
+    the stream's progress and results: a later call with it takes up new files.
     """
-    run = scratch_path(spark, "stream_first_payment")
+    run = run or scratch_path(spark, "stream_first_payment")
     codes = clean_code_list(Tables(spark, base).ndc_codes())
     q = start_first_payment_stream(spark, base, codes, f"{run}/checkpoint", f"{run}/result")
     q.awaitTermination()
@@ -115,9 +114,12 @@ def streaming_first_payment(spark: SparkSession, base: str) -> DataFrame:
                                                         "first_payment_date")
 
 
-def streaming_payment_totals(spark: SparkSession, base: str) -> DataFrame:
-    """Per-recipient yearly payment counts and totals, maintained by a stream."""
-    run = scratch_path(spark, "stream_payment_totals")
+def streaming_payment_totals(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
+    """Per-recipient yearly payment counts and totals, maintained by a stream.
+
+    ``run`` names the folder of the stream's progress and results, as above.
+    """
+    run = run or scratch_path(spark, "stream_payment_totals")
     q = start_totals_stream(spark, base, f"{run}/checkpoint", f"{run}/result")
     q.awaitTermination()
     return latest_result(spark, f"{run}/result").select("npi", "year", "num_payments",

@@ -133,13 +133,13 @@ def test_grid_covers_each_provider_year_and_generic(spark, base):
     assert got == want
 
 
-def test_grid_with_many_names_matches_inline_grid(spark):
+def test_grid_is_the_same_for_any_number_of_name_buckets(spark):
     rows = spark.createDataFrame(
         [(1, 2019.0, "A"), (1, 2019.0, "B"), (2, 2021.0, "C"), (3, 2010.0, None), (3, 2010.0, "D")],
         "npi bigint, enu_year double, gnrc_name string")
-    inline = panel.provider_year_grid_frame(rows)
-    bucketed = panel.provider_year_grid_frame(rows, inline_limit=2)
-    assert sorted(map(tuple, bucketed.collect()), key=str) == sorted(map(tuple, inline.collect()), key=str)
+    one = panel.provider_year_grid_frame(rows)
+    bucketed = panel.provider_year_grid_frame(rows, names_per_bucket=2)
+    assert sorted(map(tuple, bucketed.collect()), key=str) == sorted(map(tuple, one.collect()), key=str)
     assert bucketed.count() == (5 + 3 + 6) * 5
     plan = bucketed._jdf.queryExecution().executedPlan().toString()
     assert "Cartesian" not in plan and "NestedLoop" not in plan
