@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from rxpanel.llm.batches import by_size, read_corpus_table
 
 LENGTH = 400
-REACH = 128  # an anchor is among so many first bytes of its string
+REACH = 256  # an anchor is among so many first bytes of its string
 PREFIX = LENGTH - REACH + 1
 GRAM = 16
 RANGES_PER_PARTITION = 8  # merged one after the other, so that a task holds an eighth of its share
