@@ -9,7 +9,7 @@ it on either side), and aggregates combine on the map side before shuffling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxpanel.functions.columns import (
@@ -200,3 +200,29 @@ def recipient_name_mismatch(spark: SparkSession, base: str) -> DataFrame:
     paid = names(t.op_payments(), "covered_recipient_npi", "covered_recipient_last_name", "payment_names")
     prescribing = names(t.partd_claims(), "prscrbr_npi", "prscrbr_last_org_name", "claim_names")
     return paid.join(prescribing, "npi").where(~F.arrays_overlap("payment_names", "claim_names"))
+
+
+def payments_npi_recovery(spark: SparkSession, base: str) -> DataFrame:
+    """The prescriber behind each payment record without a provider id, by name.
+
+    Names are compared trimmed and upper case; a missing name matches nothing.
+    A record gets an id only when exactly one prescriber carries its name.
+    """
+    t = Tables(spark, base)
+
+    def name(c: str) -> Column:
+        return F.nullif(F.upper(F.trim(F.col(c))), F.lit(""))
+
+    records = t.op_payments().where("covered_recipient_npi is null").select(
+        "record_id", name("covered_recipient_first_name").alias("first"),
+        name("covered_recipient_last_name").alias("last")).distinct()
+    named = F.col("first").isNotNull() & F.col("last").isNotNull()
+    people = (t.partd_claims().select(name("prscrbr_first_name").alias("first"), name("prscrbr_last_org_name").alias("last"),
+                                      F.col("prscrbr_npi").alias("npi"))
+              .where(named).distinct()
+              .groupBy("first", "last").agg(F.count("npi").alias("n_candidates"), F.min("npi").alias("npi")))
+    # Records without a name stay out of the join, where they would all share one key.
+    found = records.where(named).join(people, ["first", "last"], "left").unionByName(
+        records.where(~named), allowMissingColumns=True)
+    n = F.coalesce("n_candidates", F.lit(0)).cast("bigint")
+    return found.select("record_id", n.alias("n_candidates"), F.when(n == 1, F.col("npi")).alias("npi"))

@@ -26,7 +26,7 @@ from rxpanel.operators.fill import fill_downup
 from rxpanel.operators.joins import broadcast_if_small
 from rxpanel.plans.claims import glp1_extract
 from rxpanel.plans.payments import payment_labels_frame
-from rxpanel.plans.providers import claims_with_provider_frame
+from rxpanel.plans.providers import attach_provider, claims_with_provider_frame, latest_snapshot
 from rxpanel.sources.files import stored_once
 from rxpanel.sources.tables import Tables
 
@@ -108,14 +108,19 @@ def analysis_frame(tables: Tables, rows: DataFrame | None = None) -> DataFrame:
     return attach_payments(balanced_panel_frame(rows), payment_labels_frame(tables))
 
 
+def stored_extract(spark: SparkSession, base: str) -> DataFrame:
+    """GLP-1 prescribing rows, stored until the input tables change."""
+    return stored_once(spark, base, "glp1_extract_rows", lambda: glp1_extract(Tables(spark, base).partd_claims()))
+
+
 def stored_claims_with_provider(spark: SparkSession, base: str) -> DataFrame:
     """Prescribing rows with provider attributes, stored once per session.
 
     The balanced panel reads these rows twice (for the provider-year grid and
     for the join onto it), so they are computed and stored once.
     """
-    return stored_once(spark, base, "claims_with_provider_rows",
-                   lambda: claims_with_provider_frame(Tables(spark, base)))
+    return stored_once(spark, base, "claims_with_provider_rows", lambda: attach_provider(
+        stored_extract(spark, base), latest_snapshot(Tables(spark, base).npi_snapshots())))
 
 
 def stored_analysis_set(spark: SparkSession, base: str) -> DataFrame:
