@@ -19,7 +19,7 @@ from rxpanel.functions.columns import (
     lenient_double,
 )
 from rxpanel.session import scratch_path
-from rxpanel.sources.files import all_text_schema, read_yearly, write_checkpoint
+from rxpanel.sources.files import read_yearly_rows, split_rejects, write_checkpoint
 from rxpanel.sources.tables import PARTD_CLAIMS_SCHEMA, Tables
 
 CLAIMS_COLUMNS = [f.name for f in PARTD_CLAIMS_SCHEMA.fields]
@@ -79,23 +79,18 @@ def ingest_yearly_claims(spark: SparkSession, paths_by_year: dict[int, str],
                          out: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Ingest raw yearly prescribing files into one table partitioned by year.
 
-    Each file is read with the fixed all-text schema and tagged with its
-    year. Rows with missing trailing fields are kept (nulls); rows with more
-    fields than the schema or unparsable rows go to a quarantine table next
-    to the unified one. Returns (unified table, quarantine table), both read
-    back from storage.
+    Columns are found by their names in each file's header. Rows with missing
+    trailing fields are kept (nulls); rows with more fields than the header or
+    unparsable rows go to a quarantine table next to the unified one. The files
+    are parsed once. Returns (unified table, quarantine table), both read back
+    from storage.
     """
-    good, rejects = read_yearly(spark, paths_by_year, all_text_schema(RAW_CLAIMS_COLUMNS))
-    typed = good.select(
-        F.col("prscrbr_npi").try_cast("bigint").alias("prscrbr_npi"),
-        F.col("year").cast("int").alias("year"),
-        *[F.col(c) for c in RAW_CLAIMS_COLUMNS if c != "prscrbr_npi"],
-    )
     target = out or scratch_path(spark, "claims_year_union")
-    unified = write_checkpoint(unify_years(typed), "claims_year_union", ["year"],
-                               path=f"{target}/unified")
-    quarantine = write_checkpoint(rejects, "claims_rejects", ["year"], path=f"{target}/rejects")
-    return unified, quarantine
+    rows = read_yearly_rows(spark, paths_by_year, RAW_CLAIMS_COLUMNS)
+    good, rejects = split_rejects(write_checkpoint(rows, "claims_arrived", path=f"{target}/arrived"))
+    typed = good.withColumn("prscrbr_npi", F.col("prscrbr_npi").try_cast("bigint"))
+    unified = write_checkpoint(unify_years(typed), "claims_year_union", ["year"], path=f"{target}/unified")
+    return unified, rejects
 
 
 def glp1_claims_extract(spark: SparkSession, base: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """File ingest and sinks: yearly delimited files, pattern scans, checkpoints.
 
 Raw yearly extracts arrive as delimited text, one file (or folder) per year.
-They are read with a fixed all-text schema, tagged with the file's year, and
-split into good rows and rejects. Rows with missing trailing fields are kept
-(the missing fields are null); rows with more fields than the schema, or that
-cannot be parsed, are rejected.
+Columns are taken as text by their names in each file's header and tagged with
+the file's year. Rows with missing trailing fields are kept (the missing fields
+are null); rows with more fields than the header, or that cannot be parsed, are
+rejected.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rxpanel.session import exists, files_digest, scratch_path, table_path
+from rxpanel.session import exists, files_digest, list_dirs, scratch_path, table_path
 
 CORRUPT_COLUMN = "_corrupt_record"
 
@@ -28,65 +28,68 @@ EMPTY_MARK = "\u001e"
 _UNQUOTED_COMMA = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
-def all_text_schema(columns: list[str]) -> T.StructType:
-    return T.StructType([T.StructField(c, T.StringType()) for c in columns])
-
-
 def _field_count(line: Column) -> Column:
     return F.size(F.split(line, _UNQUOTED_COMMA))
 
 
-def read_delimited(spark: SparkSession, path: str | list[str], schema: T.StructType,
-                   header: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Read delimited text with a fixed schema; return (good rows, rejects).
+def read_delimited(spark: SparkSession, path: str | list[str], columns: dict[str, str] | list[str],
+                   multi_line: bool = False) -> DataFrame:
+    """Rows of delimited text as text columns, chosen by their names in the header.
 
-    Rejects carry the fields as parsed, the raw line in ``raw_record`` and
-    ``reason`` (``too_many_fields`` or ``unparsable``).
+    ``columns`` lists the wanted columns, or maps each to its name in the
+    header. Case, order and further columns don't matter; a column that the
+    header lacks is null. Each row also has ``reason``, null for good rows and
+    ``too_many_fields`` (more than the header) or ``unparsable`` for rejects,
+    with the row as delivered in ``raw_record``. ``multi_line`` allows line
+    breaks inside quotes; each file is then read by one task.
     """
-    read_schema = T.StructType(schema.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
-    raw = (spark.read.schema(read_schema)
-           .option("header", header)
-           .option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-           .option("escape", '"')
-           .option("emptyValue", EMPTY_MARK)
-           .option("multiLine", False)
-           .csv(path))
-    raw = raw.select(*[F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-                       if isinstance(f.dataType, T.StringType) and f.name != CORRUPT_COLUMN
-                       else F.col(f.name) for f in read_schema.fields])
-    n_fields = len(schema.fields)
+    names = columns if isinstance(columns, dict) else {c: c for c in columns}
+    # With pruned columns the reader wouldn't notice rows that are too long.
+    reader = (spark.read.option("header", True).option("mode", "PERMISSIVE").option("columnPruning", False)
+              .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
+              .option("escape", '"').option("emptyValue", EMPTY_MARK).option("multiLine", multi_line))
+    header = [h.strip("\ufeff ").lower() for h in reader.csv(path).columns]
+    places = [f"_{i}" for i in range(len(header))]
+    raw = reader.schema(", ".join(f"{c} string" for c in [*places, CORRUPT_COLUMN])).csv(path)
+
+    def field(name: str) -> Column:
+        if name.lower() not in header:
+            return F.lit(None).cast("string")
+        value = F.col(places[header.index(name.lower())])
+        return F.when(value == EMPTY_MARK, "").otherwise(value)
+
     # The reader marks short rows as corrupt too, but they are kept: their
     # missing trailing fields are null.
     line = F.col(CORRUPT_COLUMN)
-    count = _field_count(line)
     odd_quotes = (F.length(line) - F.length(F.regexp_replace(line, '"', ""))) % 2 == 1
-    reject = line.isNotNull() & ((count > n_fields) | odd_quotes)
-    good = raw.where(~reject).drop(CORRUPT_COLUMN)
-    rejects = raw.where(reject).select(
-        *[F.col(f.name) for f in schema.fields],
-        F.col(CORRUPT_COLUMN).alias("raw_record"),
-        F.when(count > n_fields, F.lit("too_many_fields")).otherwise(F.lit("unparsable")).alias("reason"))
-    return good, rejects
+    reason = F.when(_field_count(line) > len(header), "too_many_fields").when(odd_quotes, "unparsable")
+    return raw.select(*[field(name).alias(c) for c, name in names.items()], reason.alias("reason"),
+                      F.when(reason.isNotNull(), line).alias("raw_record"))
 
 
-def read_yearly(spark: SparkSession, paths_by_year: dict[int, str | list[str]],
-                schema: T.StructType, year_column: str = "year",
-                header: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Read one delimited file (or folder) per year, tagged with that year.
+def read_yearly_rows(spark: SparkSession, paths_by_year: dict[int, str | list[str]],
+                     columns: dict[str, str] | list[str], year_column: str = "year",
+                     multi_line: bool = False) -> DataFrame:
+    """One delimited file (or folder) per year, each by its own header, tagged with that year."""
+    return reduce(DataFrame.unionByName, [
+        read_delimited(spark, path, columns, multi_line).withColumn(year_column, F.lit(int(year)))
+        for year, path in sorted(paths_by_year.items())])
 
-    Returns (good rows with the year column, rejects with the year column).
-    """
-    goods, rejects = [], []
-    for year in sorted(paths_by_year):
-        good, bad = read_delimited(spark, paths_by_year[year], schema, header)
-        goods.append(good.withColumn(year_column, F.lit(int(year))))
-        rejects.append(bad.withColumn(year_column, F.lit(int(year))))
-    return _union_all(goods), _union_all(rejects)
+
+def split_rejects(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The good rows, and the rejects with their reason and delivered text."""
+    return rows.where("reason is null").drop("reason", "raw_record"), rows.where("reason is not null")
+
+
+def read_yearly(spark: SparkSession, paths_by_year: dict[int, str | list[str]],
+                columns: dict[str, str] | list[str], year_column: str = "year") -> tuple[DataFrame, DataFrame]:
+    """Good rows and rejects of yearly files, both tagged with their year."""
+    return split_rejects(read_yearly_rows(spark, paths_by_year, columns, year_column))
 
 
-def _union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
+def paths_by_partition(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The folders ``name=number`` directly in ``folder``, by their number."""
+    return {int(d.split("=")[1]): f"{folder}/{d}" for d in list_dirs(spark, folder) if "=" in d}
 
 
 def read_parquet_by_pattern(spark: SparkSession, folder: str, pattern: str,
@@ -113,7 +116,9 @@ def write_checkpoint(df: DataFrame, name: str, partition_by: list[str] | None =
     target = path or scratch_path(spark, name)
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Few large files for each partition instead of one from every task.
+        spread = df.hint("rebalance", *[F.col(c) for c in partition_by])
+        writer = spread.write.mode("overwrite").partitionBy(*partition_by)
     writer.parquet(target)
     back = spark.read.schema(df.schema).parquet(target)
     return back.select(*df.columns)
