@@ -260,11 +260,11 @@ def prescriber_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def paid_share_by_specialty_year(spark: SparkSession, base: str) -> DataFrame:
     """Share of GLP-1 prescribers with a related payment, by type and year."""
-    rows = prescriber_rows(spark, base)
-    paid = F.col("payment_encounter") == 1
-    return (rows.groupBy("prscrbr_type", "year").agg(
-        F.count_distinct("npi").alias("n_prescribers"),
-        F.count_distinct(F.when(paid, F.col("npi"))).alias("n_paid"))
+    per = prescriber_rows(spark, base).groupBy("prscrbr_type", "year", "npi").agg(
+        F.max("payment_encounter").alias("paid"))
+    return (per.groupBy("prscrbr_type", "year").agg(
+        F.count("npi").alias("n_prescribers"),
+        F.count_if(F.col("paid") == 1).alias("n_paid"))
         .withColumn("paid_share", F.col("n_paid") / F.col("n_prescribers")))
 
 

@@ -240,7 +240,7 @@ def monthly_payment_amounts(spark: SparkSession, base: str) -> DataFrame:
     dated = rows.withColumn("payment_date", parse_payment_date("date_of_payment")) \
         .where(F.col("payment_date").isNotNull())
     return dated.groupBy("gnrc_name", F.trunc("payment_date", "month").alias("month")).agg(
-        F.count_distinct("record_id").alias("n_records"),
+        F.count(F.lit(1)).alias("n_records"),  # each record occurs once per generic
         F.count_distinct(F.col(RECIPIENT)).alias("n_recipients"),
         F.coalesce(F.sum("total_amount_usd"), F.lit(0.0)).alias("total_amount"))
 

@@ -7,9 +7,10 @@ counting rows twice. No watermark is set, because late rows must still
 change the result (an earlier payment date lowers a first date; every row
 counts towards totals); the state therefore holds one small record per key.
 
-Each micro-batch writes the complete result table into its own folder
-(``epoch=N``); a reader takes the newest finished folder, so it never sees a
-half-written result, and a replayed micro-batch rewrites the same folder.
+Each micro-batch writes the keys that it changed into its own folder
+(``epoch=N``), and every ``FULL_EVERY``-th one the whole result. A reader takes the
+newest row of each key from the last whole result on. It reads finished folders
+only, and a replayed micro-batch rewrites the same folder.
 """
 
 from __future__ import annotations
@@ -20,11 +21,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rxpanel.plans.codes import clean_code_list, first_dates_long, payment_codes
 from rxpanel.functions.columns import parse_payment_date
+from rxpanel.operators.dedupe import keep_max
 from rxpanel.operators.joins import broadcast_if_small
 from rxpanel.session import exists, list_dirs, scratch_path
 from rxpanel.sources.tables import OP_PAYMENTS_SCHEMA, Tables
 
 PAYMENT_FILE_PATTERN = "op_payments*.parquet"
+FULL_EVERY = 100  # micro-batches from one whole result to the next
+FIRST_PAYMENT_KEYS = ["npi", "category", "name"]
+TOTALS_KEYS = ["npi", "year"]
 
 
 def payment_stream(spark: SparkSession, folder: str, pattern: str = PAYMENT_FILE_PATTERN,
@@ -36,20 +41,39 @@ def payment_stream(spark: SparkSession, folder: str, pattern: str = PAYMENT_FILE
     return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
-def _epoch_writer(sink: str, finish=None):
+def newest_rows(spark: SparkSession, sink: str, keys: list[str], before: int | None = None) -> DataFrame | None:
+    """The newest row of each key that a stream wrote into ``sink`` (before an epoch)."""
+    done = [int(d.split("=")[1]) for d in list_dirs(spark, sink)
+            if d.startswith("epoch=") and exists(spark, f"{sink}/{d}/_SUCCESS")]
+    done = [e for e in done if before is None or e < before]
+    if not done:
+        return None
+    whole = max((e for e in done if is_full(e)), default=0)
+    rows = spark.read.option("basePath", sink).parquet(*[f"{sink}/epoch={e:09d}" for e in done if e >= whole])
+    return keep_max(rows, keys, [F.col("epoch")]).drop("epoch")
+
+
+def is_full(epoch: int) -> bool:
+    return epoch % FULL_EVERY == FULL_EVERY - 1
+
+
+def _epoch_writer(sink: str, keys: list[str]):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        out = finish(batch) if finish else batch
-        out.write.mode("overwrite").parquet(f"{sink}/epoch={epoch_id:09d}")
+        spark = batch.sparkSession
+        earlier = newest_rows(spark, sink, keys, before=epoch_id) if is_full(epoch_id) else None
+        if earlier is not None:
+            both = earlier.withColumn("_new", F.lit(0)).unionByName(batch.withColumn("_new", F.lit(1)))
+            batch = keep_max(both, keys, [F.col("_new")]).drop("_new")
+        batch.write.mode("overwrite").parquet(f"{sink}/epoch={epoch_id:09d}")
     return write
 
 
-def latest_result(spark: SparkSession, sink: str) -> DataFrame:
-    """The newest complete result written by a stream into ``sink``."""
-    done = [d for d in list_dirs(spark, sink)
-            if d.startswith("epoch=") and exists(spark, f"{sink}/{d}/_SUCCESS")]
-    if not done:
+def latest_result(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
+    """The result so far of a stream that writes into ``sink``."""
+    rows = newest_rows(spark, sink, keys)
+    if rows is None:
         raise FileNotFoundError(f"no finished result below {sink}")
-    return spark.read.parquet(f"{sink}/{done[-1]}")
+    return rows
 
 
 def first_payment_aggregate(stream: DataFrame, code_list: DataFrame) -> DataFrame:
@@ -70,9 +94,9 @@ def start_first_payment_stream(spark: SparkSession, source: str, code_list: Data
                                max_files_per_trigger: int | None = None) -> StreamingQuery:
     agg = first_payment_aggregate(payment_stream(spark, source, max_files_per_trigger=max_files_per_trigger),
                                   code_list)
-    return (agg.writeStream.outputMode("complete")
+    return (agg.writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(_epoch_writer(sink))
+            .foreachBatch(_epoch_writer(sink, FIRST_PAYMENT_KEYS))
             .trigger(availableNow=True)
             .start())
 
@@ -82,19 +106,15 @@ def totals_aggregate(stream: DataFrame) -> DataFrame:
     return stream.groupBy(F.col("covered_recipient_npi").alias("npi"),
                           F.col("file_year").alias("year")).agg(
         F.count(F.lit(1)).alias("num_payments"),
-        F.sum("total_amount_usd").alias("total_payment"))
-
-
-def _totals_finish(batch: DataFrame) -> DataFrame:
-    return batch.withColumn("total_payment", F.coalesce("total_payment", F.lit(0.0)))
+        F.coalesce(F.sum("total_amount_usd"), F.lit(0.0)).alias("total_payment"))
 
 
 def start_totals_stream(spark: SparkSession, source: str, checkpoint: str, sink: str,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     agg = totals_aggregate(payment_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
-    return (agg.writeStream.outputMode("complete")
+    return (agg.writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(_epoch_writer(sink, _totals_finish))
+            .foreachBatch(_epoch_writer(sink, TOTALS_KEYS))
             .trigger(availableNow=True)
             .start())
 
@@ -110,8 +130,8 @@ def streaming_first_payment(spark: SparkSession, base: str, run: str | None = No
     codes = clean_code_list(Tables(spark, base).ndc_codes())
     q = start_first_payment_stream(spark, base, codes, f"{run}/checkpoint", f"{run}/result")
     q.awaitTermination()
-    return latest_result(spark, f"{run}/result").select("npi", "category", "name",
-                                                        "first_payment_date")
+    return latest_result(spark, f"{run}/result", FIRST_PAYMENT_KEYS).select(
+        "npi", "category", "name", "first_payment_date")
 
 
 def streaming_payment_totals(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
@@ -122,5 +142,5 @@ def streaming_payment_totals(spark: SparkSession, base: str, run: str | None = N
     run = run or scratch_path(spark, "stream_payment_totals")
     q = start_totals_stream(spark, base, f"{run}/checkpoint", f"{run}/result")
     q.awaitTermination()
-    return latest_result(spark, f"{run}/result").select("npi", "year", "num_payments",
-                                                        "total_payment")
+    return latest_result(spark, f"{run}/result", TOTALS_KEYS).select(
+        "npi", "year", "num_payments", "total_payment")

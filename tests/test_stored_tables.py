@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rxpanel.functions.tdist import t_quantile
 from rxpanel.plans import panel, payments, providers
 from rxpanel.sources.files import stored_once
+from rxpanel.streaming import payments as streaming
 from rxpanel.streaming.payments import streaming_payment_totals
 
 
@@ -48,6 +49,19 @@ def test_stream_resumes_with_new_files_only(spark, sf0001):
     assert streaming_payment_totals(spark, base, run).agg(F.sum("num_payments")).first()[0] == whole.count()
 
 
+def test_stream_result_over_many_small_batches(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(streaming, "FULL_EVERY", 3)  # whole results at epochs 2 and 5
+    base, run = tempfile.mkdtemp(prefix="run-files-"), tempfile.mkdtemp(prefix="run-stream-")
+    whole = spark.read.parquet(f"{sf0001}/op_payments.parquet")
+    whole.repartition(7).write.parquet(f"{base}/op_payments.parquet")
+    streaming.start_totals_stream(spark, base, f"{run}/checkpoint", f"{run}/result", max_files_per_trigger=1).awaitTermination()
+    found = streaming.latest_result(spark, f"{run}/result", streaming.TOTALS_KEYS)
+    columns = ["npi", "year", "num_payments"]
+    expected = payments.year_totals(whole).select(*columns)
+    assert sorted(map(tuple, found.select(*columns).collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    assert spark.read.parquet(f"{run}/result/epoch=000000006").count() < found.count()
+
+
 @pytest.mark.parametrize("prob, df, expected", [
     (0.995, 1.0, 63.6567), (0.975, 1.0, 12.7062), (0.9995, 1.0, 636.6192), (0.995, 2.0, 9.9248), (0.975, 1e6, 1.95997)])
 def test_quantile_has_no_upper_bound(spark, prob, df, expected):
