@@ -80,7 +80,8 @@ class LeakFinder:
         leaks = []
         for n, starts in begins.items():
             (item, wanted), errors = self.items[n], self.errors[n]
-            best, done = errors + 1, -1
+            # An item without its first letters would begin before the text.
+            best, done = errors + 1, -len(wanted) - 1
             for start in sorted(set(starts)):
                 if best and start > done:
                     # Nearby hits are checked by the same comparison.

@@ -129,6 +129,8 @@ def test_edit_distance_and_leaks_with_edits():
     edited = item[:50] + "zz" + item[51:120].upper() + item[122:]
     assert [i for i, _ in finder.find(f"{words(rng, 30)}, {edited}! {words(rng, 30)}")] == [7]
     assert finder.find(words(rng, 200)) == []
+    for missing in (1, 3):  # at the head of the text
+        assert finder.find(f"{item[missing:]} {words(rng, 30)}") == [(7, missing)]
 
 
 def test_weak_credential_parts_count_only_together():
