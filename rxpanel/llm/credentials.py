@@ -2,9 +2,9 @@
 
 Assignments of passwords and keys, access key ids and long hexadecimal strings
 are reported wherever they stand. A login name, a bare random-looking string or
-an endpoint says little alone. Within one scope (lines up to a blank one), names
-and strings are linked when they stand at most ``REACH`` characters apart, and an
-endpoint when a linked pair lies that near.
+an endpoint says little alone. Names and strings are linked when they stand in
+one scope (lines up to a blank one), however long it is, and so are the endpoints
+of a scope that holds a linked pair.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from rxpanel.llm.batches import map_texts, read_corpus_table
 
-REACH = 200
 KINDS = ["assign", "access", "hex", "identifier", "secret", "endpoint"]
 # Formats of secrets that count on their own.
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -49,20 +48,6 @@ def base_secrets(text: str) -> list[Span]:
     return found
 
 
-def near(spans: list[Span], others: list[Span]) -> list[Span]:
-    """The spans with one of ``others`` within reach (an interval join of sorted lists)."""
-    others = sorted(others, key=lambda s: s[2])
-    ends, first = [s[2] for s in others], [s[1] for s in others]
-    for i in range(len(first) - 2, -1, -1):
-        first[i] = min(first[i], first[i + 1])  # smallest start among this and later ends
-    found = []
-    for span in spans:
-        i = bisect_left(ends, span[1] - REACH)
-        if i < len(ends) and first[i] <= span[2] + REACH:
-            found.append(span)
-    return found
-
-
 def linked_parts(text: str, base: list[Span]) -> list[Span]:
     """Names, strings and endpoints that form a credential together."""
     keys = [s for s in base if s[0] == "access"]
@@ -84,15 +69,14 @@ def linked_parts(text: str, base: list[Span]) -> list[Span]:
     for group, spans in groups.items():
         for span in spans:
             scopes.setdefault(bisect_left(ends, span[1] + 1), {g: [] for g in groups})[group].append(span)
-    found, anchors = [], {}
+    found, linked = [], set()
     for scope, s in scopes.items():
-        weak = near(s["strings"], s["keys"] + s["names"])
-        named = near(s["names"], s["strings"] + s["known"])
-        found += weak + named
-        anchors[scope] = near(s["keys"] + s["names"], s["strings"] + s["known"])
-    if any(anchors.values()):
+        if (s["keys"] or s["names"]) and (s["strings"] or s["known"]):
+            found += s["strings"] + s["names"]
+            linked.add(scope)
+    if linked:
         for span in (("endpoint", *m.span()) for m in ENDPOINT.finditer(text)):
-            if free(span) and near([span], anchors.get(bisect_left(ends, span[1] + 1), [])):
+            if bisect_left(ends, span[1] + 1) in linked and free(span):
                 found.append(span)
     return found
 

@@ -138,6 +138,10 @@ def test_weak_credential_parts_count_only_together():
     assert [s[0] for s in credentials.secrets_in(f"{key}\n{weak}\nhttps://host.test/x")] == ["access", "secret", "endpoint"]
     assert credentials.secrets_in(f"{weak}\nhttps://host.test/x") == []
     assert [s[0] for s in credentials.secrets_in(f"{key}\n\n{weak}")] == ["access"]
+    between = "\n" + "mode = plain\n" * 40  # more than 500 characters
+    for first, kind in ((key, "access"), ("login = someone", "identifier")):
+        spans = credentials.secrets_in(f"{first}{between}{weak}{between}https://host.test/x")
+        assert [s[0] for s in spans] == [kind, "secret", "endpoint"]
     text = 'é password: "hunter22" and ' + "0a" * 12
     spans = credentials.secrets_in(text)
     assert [s[0] for s in spans] == ["assign", "hex"]
