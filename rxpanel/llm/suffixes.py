@@ -16,6 +16,13 @@ anywhere else, in the same text or another.
 
 Suffixes that a task holds more than once are settled there, and only one of them
 is exchanged, so large groups of copies don't meet in one task.
+
+A passage that stands in very many texts, each time between other words, would
+still gather all of them in one merge. The prefixes of such passages are found in a
+sample beforehand. Around them, strings are dropped in steps of ``STEP`` starts
+unless what these have in common occurs again; the others are spread by their own
+hashes and counted, in each batch first. Which prefixes the sample names decides
+only where strings meet, never which ones are found.
 """
 
 from __future__ import annotations
@@ -34,6 +41,12 @@ REACH = 256  # an anchor is among so many first bytes of its string
 PREFIX = LENGTH - REACH + 1
 GRAM = 16
 RANGES_PER_PARTITION = 8  # merged one after the other, so that a task holds an eighth of its share
+SLICE_CHARS = 8_000_000  # of texts whose suffixes are sorted at a time
+MOST_MEMBERS = 8192  # about so many suffixes with one prefix are merged in one task at most
+SAMPLE = 64  # one text of so many tells which prefixes have more
+STEP = 16
+STRING_BATCH = 1_000_000  # hashes of strings counted at a time
+STRING = np.dtype([("hash", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("settled", "?")])
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -61,8 +74,24 @@ class Hashes:
         return raw ^ (raw >> np.uint64(29))
 
 
-def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchors, the first and last start of the strings that name each, and prefix hashes."""
+def among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which keys are in the sorted array ``known``."""
+    if not len(known):
+        return np.zeros(len(keys), dtype=bool)
+    return known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys
+
+
+def counting_up(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """``count`` numbers from each ``first`` on, one after the other."""
+    return np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
+def anchors(data: bytes, frequent: np.ndarray = np.zeros(0, dtype=np.int64)) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchors, the first and last start of the strings that name each, and prefix hashes.
+
+    An anchor with a frequent prefix comes once for each ``STEP`` starts, with the
+    hash of the bytes that all strings from there share.
+    """
     if len(data) < LENGTH:
         return (np.zeros(0, dtype=np.int64),) * 4
     hashes = Hashes(data)
@@ -76,7 +105,15 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     named = (least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
     first = np.flatnonzero(np.r_[True, named[1:] != named[:-1]])
     at = named[first]
-    return at, first, np.r_[first[1:], len(named)] - 1, hashes.of(PREFIX, at).view(np.int64)
+    last, key = np.r_[first[1:], len(named)] - 1, hashes.of(PREFIX, at).view(np.int64)
+    often = among(key, frequent)
+    if not often.any():
+        return at, first, last, key
+    nearest, farthest = (at - last)[often] // STEP, (at - first)[often] // STEP
+    i = np.repeat(np.flatnonzero(often), farthest - nearest + 1)
+    end = at[i] - STEP * counting_up(nearest, farthest - nearest + 1)
+    parts = at[i], np.maximum(first[i], end - STEP + 1), np.minimum(last[i], end), hashes.of(LENGTH - STEP + 1, end).view(np.int64)
+    return tuple(np.r_[whole[~often], part] for whole, part in zip((at, first, last, key), parts))
 
 
 def common_prefix(a: bytes, b: bytes, known: int) -> int:
@@ -143,7 +180,30 @@ def front_decode(shared: list[int], lengths: list[int], rests: bytes) -> Iterato
         yield n, text
 
 
-def anchor_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def context_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The prefix hash of each anchor, and a hash of all strings that name it."""
+    for rows in by_size(frames, "text"):
+        keys, contexts = [], []
+        for text in rows["text"]:
+            data = text.encode("utf-8", "replace")
+            _, first, last, key = anchors(data)
+            keys.append(key)
+            contexts.append(Hashes(data).of(last - first + LENGTH, first).view(np.int64))
+        yield pd.DataFrame({"key": np.concatenate(keys), "context": np.concatenate(contexts)})
+
+
+def frequent_prefixes(texts: DataFrame) -> np.ndarray:
+    """Sorted hashes of the prefixes that would bring more than ``MOST_MEMBERS`` suffixes together, by a sample."""
+    slices = 1 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // SLICE_CHARS
+    # Of equal suffixes in equal surroundings, each slice sends one.
+    members = F.greatest(F.lit(SAMPLE), F.least(F.col("count") * SAMPLE, F.lit(slices)))
+    found = (texts.where(F.pmod("doc", F.lit(SAMPLE)) == 0).mapInPandas(context_rows, "key bigint, context bigint")
+             .groupBy("key", "context").count().groupBy("key").agg(F.sum(members).alias("members"))
+             .where(F.col("members") > MOST_MEMBERS).select("key").collect())
+    return np.sort(np.array([r.key for r in found], dtype=np.int64))
+
+
+def anchor_rows(frames: Iterator[pd.DataFrame], frequent: np.ndarray) -> Iterator[pd.DataFrame]:
     """One row per anchor: doc, key (the prefix hash) and place.
 
     ``place`` packs the anchor with its distances to the last and first start. It
@@ -152,7 +212,7 @@ def anchor_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     frequent prefixes.
     """
     for rows in by_size(frames, "text"):
-        parts = [anchors(t.encode("utf-8", "replace")) for t in rows["text"]]
+        parts = [anchors(t.encode("utf-8", "replace"), frequent) for t in rows["text"]]
         at, first, last, key = (np.concatenate(x) for x in zip(*parts))
         doc = np.repeat(rows["doc"].to_numpy(), [len(p[0]) for p in parts])
         place = at << 16 | (at - first) << 8 | (at - last)
@@ -162,26 +222,61 @@ def anchor_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc": doc, "key": own, "place": np.where(count[index] > 1, ~place, place)})
 
 
-def make_runs(frames: Iterator[pd.DataFrame], ranges: int) -> Iterator[pd.DataFrame]:
+def count_strings(batch: list[np.ndarray], ranges: int) -> Iterator[pd.DataFrame]:
+    """Settle the strings that a batch holds more than once, and send one of each to the range of its hash."""
+    strings = np.concatenate(batch)
+    _, one, index, count = np.unique(strings["hash"], return_index=True, return_inverse=True, return_counts=True)
+    strings["settled"] = count[index] > 1
+    again = strings[strings["settled"]]
+    if len(again):
+        cut = np.flatnonzero(np.r_[True, (np.diff(again["start"]) != 1) | (np.diff(again["doc"]) != 0)])
+        doc = again["doc"][cut]
+        yield pd.DataFrame({"range": doc % ranges, "doc": doc, "first": again["start"][cut],
+                            "last": again["start"][np.r_[cut[1:], len(again)] - 1], "run": None, "strings": None})
+    to = (strings["hash"][one] % np.uint64(ranges)).astype(np.int64)
+    order = np.argsort(to, kind="stable")
+    used, begin = np.unique(to[order], return_index=True)
+    sent = [part.tobytes() for part in np.split(strings[one[order]], begin[1:])]
+    yield pd.DataFrame({"range": used, "doc": 0, "first": 0, "last": 0, "run": None, "strings": sent})
+
+
+def make_runs(frames: Iterator[pd.DataFrame], ranges: int, frequent: np.ndarray) -> Iterator[pd.DataFrame]:
     """Sorted, front-coded runs for each range of prefix hashes, and what is settled at once.
 
     A settled row has no run and names the document, first and last start of
-    repeated strings. Left contexts travel beside the suffixes.
+    repeated strings. Left contexts travel beside the suffixes. Around frequent
+    prefixes, hashes of single strings are sent instead of suffixes.
     """
-    for rows in by_size(frames, "text", 8_000_000):
+    for rows in by_size(frames, "text", SLICE_CHARS):
         held: dict[tuple[bytes, bytes], list[tuple[int, int, int]]] = {}
+        batch, size = [], 0
         for doc, text, places in zip(rows["doc"], rows["text"], rows["places"]):
             data = text.encode("utf-8", "replace")
             places = np.where(places < 0, ~places, places)
-            starts = places >> 16
-            keys = Hashes(data).of(PREFIX, starts).byteswap().tobytes()
+            hashes = Hashes(data)
+            keys = hashes.of(PREFIX, places >> 16)
+            often = among(keys.view(np.int64), frequent)
+            if often.any():
+                at, left, right = places[often] >> 16, places[often] >> 8 & 255, places[often] & 255
+                start = np.sort(counting_up(at - left, left - right + 1))
+                strings = np.zeros(len(start), dtype=STRING)
+                strings["hash"], strings["doc"], strings["start"] = hashes.of(LENGTH, start), doc, start
+                batch.append(strings)
+                size += len(strings)
+                if size > STRING_BATCH:
+                    yield from count_strings(batch, ranges)
+                    batch, size = [], 0
+                places, keys = places[~often], keys[~often]
+            starts, keys = places >> 16, keys.byteswap().tobytes()
             for i, (at, left, right) in enumerate(zip(starts.tolist(), (places >> 8 & 255).tolist(), (places & 255).tolist())):
                 suffix = keys[8 * i:8 * i + 8] + data[at:at - right + LENGTH]
                 held.setdefault((suffix, data[at - left:at]), []).append((doc, at - left, at - right))
+        if batch:
+            yield from count_strings(batch, ranges)
         settled = [w for where in held.values() if len(where) > 1 for w in where]
         if settled:
             doc, first, last = zip(*settled)
-            yield pd.DataFrame({"range": np.array(doc) % ranges, "doc": doc, "first": first, "last": last, "run": None})
+            yield pd.DataFrame({"range": np.array(doc) % ranges, "doc": doc, "first": first, "last": last, "run": None, "strings": None})
         parts: dict[int, list] = {}
         for (suffix, left), where in held.items():
             parts.setdefault(int.from_bytes(suffix[:8], "big") % ranges, []).append((suffix, left, where[0], len(where) > 1))
@@ -193,7 +288,7 @@ def make_runs(frames: Iterator[pd.DataFrame], ranges: int) -> Iterator[pd.DataFr
                          "lefts": [s[1] for s in part], "docs": [s[2][0] for s in part],
                          "firsts": [s[2][1] for s in part], "settled": [s[3] for s in part]})
         if runs:
-            yield pd.DataFrame({"range": list(parts), "doc": 0, "first": 0, "last": 0, "run": runs})
+            yield pd.DataFrame({"range": list(parts), "doc": 0, "first": 0, "last": 0, "run": runs, "strings": None})
 
 
 def repeated_starts(members: list[tuple[int, bytes, bytes, int, int, bool]]) -> list[tuple[int, int, int]]:
@@ -228,7 +323,7 @@ def merge_range(frame: pd.DataFrame) -> pd.DataFrame:
     """Merge all runs of one range and find the repeated strings in it; settled rows pass through."""
     runs = list(frame["run"].dropna())
     decoded = [front_decode(r["shared"], r["lengths"], r["rests"]) for r in runs]
-    settled = frame.loc[frame["run"].isna(), ["doc", "first", "last"]]
+    settled = frame.loc[frame["run"].isna() & frame["strings"].isna(), ["doc", "first", "last"]]
     taken, group, found = [0] * len(runs), [], list(settled.itertuples(index=False, name=None))
 
     def close() -> None:
@@ -245,20 +340,25 @@ def merge_range(frame: pd.DataFrame) -> pd.DataFrame:
         taken[run] += 1
         group.append((shared, suffix[8:], own["lefts"][i], own["docs"][i], own["firsts"][i], own["settled"][i]))
     close()
+    strings = np.frombuffer(b"".join(frame["strings"].dropna()), dtype=STRING)
+    _, index, count = np.unique(strings["hash"], return_inverse=True, return_counts=True)
+    again = strings[(count[index] > 1) & ~strings["settled"]]
+    found.extend(zip(again["doc"].tolist(), again["start"].tolist(), again["start"].tolist()))
     return pd.DataFrame(found, columns=["doc", "first", "last"], dtype="int64")
 
 
 def find_repeats(texts: DataFrame) -> DataFrame:
     """(doc, first, last): starts of repeated strings in texts (doc, text), in bytes."""
     key = Window.partitionBy("key")
-    places = (texts.mapInPandas(anchor_rows, "doc bigint, key bigint, place bigint")
+    frequent = texts.sparkSession.sparkContext.broadcast(frequent_prefixes(texts))
+    places = (texts.mapInPandas(lambda frames: anchor_rows(frames, frequent.value), "doc bigint, key bigint, place bigint")
               .withColumn("again", F.count("*").over(key)).where("place < 0 or again > 1")
               .groupBy("doc").agg(F.collect_list("place").alias("places")))
     ranges = RANGES_PER_PARTITION * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     run = ("run struct<shared: array<int>, lengths: array<int>, rests: binary, lefts: array<binary>, "
-           "docs: array<bigint>, firsts: array<int>, settled: array<boolean>>")
+           "docs: array<bigint>, firsts: array<int>, settled: array<boolean>>, strings binary")
     runs = texts.join(places, "doc").select("doc", "text", "places").mapInPandas(
-        lambda frames: make_runs(frames, ranges), f"range bigint, doc bigint, first int, last int, {run}")
+        lambda frames: make_runs(frames, ranges, frequent.value), f"range bigint, doc bigint, first int, last int, {run}")
     return runs.groupBy("range").applyInPandas(merge_range, "doc bigint, first int, last int")
 
 

@@ -11,6 +11,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -148,7 +149,10 @@ def test_weak_credential_parts_count_only_together():
     assert credentials.redacted(text, spans) == 'é <secret>" and <secret>'
 
 
-def test_repeated_strings_are_removed_like_brute_force(spark):
+@pytest.mark.parametrize("most", [suffixes.MOST_MEMBERS, 3, 0])
+def test_repeated_strings_are_removed_like_brute_force(spark, monkeypatch, most):
+    monkeypatch.setattr(suffixes, "MOST_MEMBERS", most)
+    monkeypatch.setattr(suffixes, "SAMPLE", 1)
     rng = random.Random(2)
     base, texts = "".join(rng.choices("abcdefgh é", k=3000)), ["", "a" * 400, "a" * 401, "é" * 300]
     for _ in range(60):
@@ -169,6 +173,26 @@ def test_repeated_strings_are_removed_like_brute_force(spark):
     assert {r.doc_id: (r.n_spans, bytes(r.kept)) for r in suffixes.remove_repeats(docs).collect()} == expected
 
 
+def test_a_passage_in_many_surroundings_is_not_merged_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(suffixes, "MOST_MEMBERS", 50)
+    monkeypatch.setattr(suffixes, "SAMPLE", 1)
+    rng = random.Random(9)
+    passage = words(rng, 150)[:600]
+    texts = [f"{words(rng, 90)} {passage} {words(rng, 90)}" for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc long, text string")
+    frequent = suffixes.frequent_prefixes(docs)
+    parts = [suffixes.anchors(t.encode()) for t in texts]
+    frame = docs.toPandas().assign(places=[at << 16 | (at - first) << 8 | (at - last) for at, first, last, _ in parts])
+    made = pd.concat(suffixes.make_runs(iter([frame]), 1, frequent))
+    merged = collections.Counter(t[:8] for r in made["run"].dropna() for _, t in suffixes.front_decode(r["shared"], r["lengths"], r["rests"]))
+    assert len(frequent) and max(merged.values()) <= 50
+    spans = suffixes.merge_range(made)
+    starts = collections.Counter()
+    for doc, first, last in spans.itertuples(index=False):
+        starts[doc] += last - first + 1
+    assert min(starts[i] for i in range(200)) >= 201
+
+
 def test_loser_tree_knows_common_prefixes():
     rng = random.Random(4)
     runs = [sorted("".join(rng.choices("ab", k=rng.randint(0, 9))).encode() for _ in range(rng.randint(0, 30))) for _ in range(7)]
