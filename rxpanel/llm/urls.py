@@ -25,12 +25,12 @@ RULES = [
 
 # Addresses to learn from, made up as samples of wanted and unwanted sites.
 UNWANTED = """
-cheap-pills.test/en/12 buy-cheap-viagra.test/order discount-pills-online.test/shop pharmacy-pills.test/fr/3
-casino-win.test/es/44 online-casino.test/bonus mega-casino-jackpot.test/play win-big-casino.test/de/8
-free-bets.test/en/77 sports-bets.test/odds?page=2 free-betting-tips.test/fr/9 best-bets.test/today
-ads-track.test/en/5 ads-server.test/click?id=9 track-clicks.test/pixel adserver-tracking.test/de/31 banner-ads.test/es/6
-spam-farm.test/en/28 link-farm.test/index spam-links.test/fr/70 content-farm-seo.test/es/13
-adult-x.test/en/91 adult-xxx.test/video hot-adult-dating.test/de/17 xxx-cams.test/live
+buy-cheap-viagra.test/en/12 discount-pills-online.test/shop pharmacy-pills.test/fr/3
+online-casino.test/es/44 mega-casino-jackpot.test/play win-big-casino.test/de/8
+sports-bets.test/en/77?page=2 free-betting-tips.test/fr/9 best-bets.test/today
+ads-server.test/en/5?id=9 track-clicks.test/pixel adserver-tracking.test/de/31 banner-ads.test/es/6
+link-farm.test/en/28 spam-links.test/fr/70 content-farm-seo.test/es/13
+adult-xxx.test/en/91 hot-adult-dating.test/de/17 xxx-cams.test/live
 free-money-fast.test/offer payday-loans-now.test/apply fake-watches-sale.test/shop win-prize-now.test/claim
 """.split()
 WANTED = """
