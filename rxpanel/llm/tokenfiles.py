@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import io
 import os
+import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -28,6 +30,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rxpanel.llm.batches import BATCH_CHARS, by_size, read_corpus_table
+from rxpanel.llm.bpe import byte_symbols
+from rxpanel.llm.words import KNOWN_WORDS, forget_long
 from rxpanel.operators.joins import broadcast_if_small
 from rxpanel.session import scratch_path
 
@@ -35,8 +39,11 @@ SKIPPABLE = 0x184D2A5E
 SEEKABLE = 0x8F92EAB1.to_bytes(4, "little")
 HAS_CHECKSUMS = 0x80
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
+# Between a letter or digit and an ASCII mark or white space, in either order.
+PARTS = re.compile(r"(?<=[^\W_])(?=[\s!-&(-/:-@\[-`{-~])|(?<=[\s!-&(-/:-@\[-`{-~])(?=[^\W_])")
+AFTER_LATIN = "\u0250"
+SYMBOLS = dict(enumerate(byte_symbols()))
 FILE_BYTES = 32 << 20  # compressed bytes after which a task starts its next file
-KNOWN_CHARS = 20_000_000  # characters in a task's word table before it starts anew
 
 
 def checksum(data: bytes) -> int:
@@ -48,28 +55,46 @@ def skippable(content: bytes) -> bytes:
 
 
 class WordEncoder:
-    """Texts to packed token ids, for vocabularies that drop white space.
+    """Texts to packed token ids, for vocabularies that drop white space and split words from marks.
 
-    Words between blanks are encoded by the tokenizers library once; the task
-    then looks them up.
+    What stands between blanks is looked up. What is new is cut further, between
+    letters or digits and other ASCII characters, and the tokenizers library encodes
+    the parts that are still unknown. Apostrophes stay with their words. Latin words
+    need no more than lower case and go to the library's merges alone.
     """
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
-        self.size = 0
+
+    def cut(self, word: str) -> list[str]:
+        return [word] if any(s in word for s in self.special) else PARTS.split(word)
+
+    def learn(self, words: set[str]) -> set[str]:
+        """Add unknown words and their parts to the table; returns all that is new in it."""
+        parts = {w: self.cut(w) for w in words if not w.isalnum()}
+        new = (words - parts.keys()).union(*parts.values()) - self.known.keys()
+        latin = {p: p.lower() for p in new if p.isalpha() and max(p) < AFTER_LATIN and p.lower().isalpha()}
+        merge = self.tokenizer.model.tokenize
+        self.known.update([(p, array("I", [t.id for t in merge(low if low.isascii() else low.encode().decode("latin-1").translate(SYMBOLS))])
+                            .tobytes()) for p, low in latin.items()])
+        rest = list(new - latin.keys())
+        for part, encoded in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            self.known[part] = array("I", encoded.ids).tobytes()
+        self.known.update([(w, b"".join([self.known[p] for p in cut])) for w, cut in parts.items()])
+        return words.union(new)
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
-        if self.size > KNOWN_CHARS:
-            self.known, self.size = {}, 0
+        if len(self.known) > KNOWN_WORDS:
+            self.known = {}
         split = [t.split(" ") for t in texts]
-        new = list(set().union(*split) - self.known.keys())
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(encoded.ids, dtype="<u4").tobytes()
-        self.size += sum(map(len, new))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        new = self.learn(set().union(*split) - self.known.keys())
+        found = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        forget_long(self.known, new)
+        return found
 
 
 class FileBuilder:
