@@ -78,7 +78,8 @@ def stored_context(spark: SparkSession, base: str) -> DataFrame:
     ZIP codes, not the data volume; storing it lets the broadcast size check
     and the joins read it without rebuilding the four-table join each time.
     """
-    return stored_once(spark, base, "county_context_rows", lambda: context_frame(Tables(spark, base)))
+    return stored_once(spark, base, "county_context_rows", lambda: context_frame(Tables(spark, base)),
+                       ["zip_county", "county_rankings", "county_area", "county_measures"])
 
 
 def provider_zip_panel_frame(spark: SparkSession, base: str) -> DataFrame:

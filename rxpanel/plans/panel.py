@@ -108,25 +108,34 @@ def analysis_frame(tables: Tables, rows: DataFrame | None = None) -> DataFrame:
     return attach_payments(balanced_panel_frame(rows), payment_labels_frame(tables))
 
 
+CLAIMS = ["partd_claims"]
+CLAIMS_AND_REGISTRY = [*CLAIMS, "npi_snapshots"]
+ANALYSIS_TABLES = [*CLAIMS_AND_REGISTRY, "op_payments"]
+
+
 def stored_extract(spark: SparkSession, base: str) -> DataFrame:
-    """GLP-1 prescribing rows, stored until the input tables change."""
-    return stored_once(spark, base, "glp1_extract_rows", lambda: glp1_extract(Tables(spark, base).partd_claims()))
+    """GLP-1 prescribing rows, stored by provider until the prescribing table changes.
+
+    This is the only time that prescribing rows are exchanged: the tables built from
+    it, and the windows and groupings over those, keep its layout.
+    """
+    return stored_once(spark, base, "glp1_extract_rows", lambda: glp1_extract(Tables(spark, base).partd_claims()), CLAIMS, "npi")
 
 
 def stored_claims_with_provider(spark: SparkSession, base: str) -> DataFrame:
-    """Prescribing rows with provider attributes, stored once per session.
+    """Prescribing rows with provider attributes, stored by provider.
 
     The balanced panel reads these rows twice (for the provider-year grid and
     for the join onto it), so they are computed and stored once.
     """
     return stored_once(spark, base, "claims_with_provider_rows", lambda: attach_provider(
-        stored_extract(spark, base), latest_snapshot(Tables(spark, base).npi_snapshots())))
+        stored_extract(spark, base), latest_snapshot(Tables(spark, base).npi_snapshots())), CLAIMS_AND_REGISTRY, "npi")
 
 
 def stored_analysis_set(spark: SparkSession, base: str) -> DataFrame:
-    """The analysis set with the panel attributes, stored once per session."""
+    """The analysis set with the panel attributes, stored by provider."""
     return stored_once(spark, base, "analysis_set", lambda: analysis_frame(
-        Tables(spark, base), stored_claims_with_provider(spark, base)))
+        Tables(spark, base), stored_claims_with_provider(spark, base)), ANALYSIS_TABLES, "npi")
 
 
 # ---------------------------------------------------------------- jobs

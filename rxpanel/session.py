@@ -8,9 +8,12 @@ again by later runs.
 
 from __future__ import annotations
 
+import fnmatch
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -89,18 +92,48 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def files_digest(spark: SparkSession, folder: str) -> str:
-    """Digest of the paths, sizes and modification times of all files below ``folder``."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(p, True)
+def files_digest(spark: SparkSession, *folders: str) -> str:
+    """Digest of the paths, sizes and modification times of all files below the folders (or of files)."""
     found = []
-    while files.hasNext():
-        f = files.next()
-        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    for folder in folders:
+        p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files = fs.listFiles(p, True) if fs.exists(p) else None
+        while files is not None and files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
     return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:24]
 
 
+def find_by_name(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Paths of the files and folders at any depth below ``folder`` whose names match; none within a match."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, waiting = [], [p]
+    while waiting:
+        for status in fs.listStatus(waiting.pop()):
+            name = status.getPath().getName()
+            if fnmatch.fnmatchcase(name, pattern):
+                found.append(status.getPath().toString())
+            elif status.isDirectory() and name[0] not in "._":
+                waiting.append(status.getPath())
+    return sorted(found)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """A session setting that holds within the block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file that appears whole or not at all."""
     jvm = spark.sparkContext._jvm
@@ -118,3 +151,8 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile()) if fs.exists(p) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    return "\n".join(r.value for r in spark.read.text(path).collect())

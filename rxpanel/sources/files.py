@@ -9,14 +9,28 @@ rejected.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+import json
+import uuid
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rxpanel.session import exists, files_digest, list_dirs, scratch_path, table_path
+from rxpanel.session import (
+    exists,
+    files_digest,
+    find_by_name,
+    list_dirs,
+    read_text,
+    scratch_path,
+    setting,
+    table_path,
+    write_text,
+)
+from rxpanel.sources.tables import table_location
 
 CORRUPT_COLUMN = "_corrupt_record"
 
@@ -40,7 +54,8 @@ def read_delimited(spark: SparkSession, path: str | list[str], columns: dict[str
     header. Case, order and further columns don't matter; a column that the
     header lacks is null. Each row also has ``reason``, null for good rows and
     ``too_many_fields`` (more than the header) or ``unparsable`` for rejects,
-    with the row as delivered in ``raw_record``. ``multi_line`` allows line
+    with the row as delivered in ``raw_record``. A field that holds nothing but
+    the record separator U+001E reads as empty text. ``multi_line`` allows line
     breaks inside quotes; each file is then read by one task.
     """
     names = columns if isinstance(columns, dict) else {c: c for c in columns}
@@ -94,7 +109,7 @@ def paths_by_partition(spark: SparkSession, folder: str) -> dict[int, str]:
 
 def read_parquet_by_pattern(spark: SparkSession, folder: str, pattern: str,
                             schema: T.StructType | None = None) -> DataFrame:
-    """Read every Parquet table in ``folder`` whose name matches ``pattern``.
+    """Read every Parquet table below ``folder``, at any depth, whose name matches ``pattern``.
 
     A table may be one file or a folder of part files. All of them are planned
     and read as a single scan.
@@ -102,7 +117,10 @@ def read_parquet_by_pattern(spark: SparkSession, folder: str, pattern: str,
     reader = spark.read.option("recursiveFileLookup", "true")
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
+    paths = find_by_name(spark, folder, pattern)
+    if not paths:
+        raise FileNotFoundError(f"no table {pattern} below {folder}")
+    return reader.parquet(*paths)
 
 
 def write_checkpoint(df: DataFrame, name: str, partition_by: list[str] | None = None,
@@ -125,21 +143,61 @@ def write_checkpoint(df: DataFrame, name: str, partition_by: list[str] | None =
 
 
 # Part of every stored table's name; raise it when a stored table's meaning changes.
-STORED_VERSION = 1
+STORED_VERSION = 2
 
 
-def stored_once(spark: SparkSession, base: str, name: str,
-                build: Callable[[], DataFrame]) -> DataFrame:
+def stored_once(spark: SparkSession, base: str, name: str, build: Callable[[], DataFrame],
+                tables: Iterable[str] | None = None, by: str | None = None) -> DataFrame:
     """``build()`` written below the checkpoint folder once, read back.
 
-    The table's name holds a digest of the input files' paths, sizes and times.
-    Later jobs and sessions read the stored table as long as the input stays the
-    same, and build a new one when it changes.
+    A small file says where the table lies. Its name holds a digest of the paths,
+    sizes and times of the input files: of ``tables``, or of all files below ``base``.
+    Later jobs and sessions read the stored table as long as these stay the same.
+    Of two jobs that build it at once, each writes its own folder, and one is used.
+
+    With ``by``, rows are laid out in buckets of that column. Joins, groupings and
+    windows by it then start from the stored files without an exchange.
+    """
+    inputs = [base] if tables is None else [table_location(base, t) for t in tables]
+    digest = files_digest(spark, *inputs)
+    pointer = table_path(spark, f"{name}/{STORED_VERSION}-{digest}.json")
+    if not exists(spark, pointer):
+        folder, buckets = scratch_path(spark, name), int(spark.conf.get("spark.sql.shuffle.partitions"))
+        if by is None:
+            write_checkpoint(build(), name, path=folder)
+        else:
+            write_buckets(build(), by, buckets, folder)
+        try:
+            write_text(spark, pointer, json.dumps({"folder": folder, "buckets": buckets}))
+        except FileExistsError:  # another job was faster
+            pass
+    stored = json.loads(read_text(spark, pointer))
+    if by is None:
+        return spark.read.parquet(stored["folder"])
+    return read_buckets(spark, by, stored["buckets"], stored["folder"])
+
+
+def write_buckets(df: DataFrame, by: str, buckets: int, folder: str) -> None:
+    """Write rows as Parquet in ``buckets`` buckets of ``by``, each sorted by it.
+
+    Rows are first brought together by ``by``, so a bucket gets few files. A value
+    that holds a large share of the rows is spread over several tasks and files.
     """
-    path = table_path(spark, f"{name}/{STORED_VERSION}-{files_digest(spark, base)}")
-    if not exists(spark, f"{path}/_SUCCESS"):
-        write_checkpoint(build(), name, path=path)
-    return spark.read.parquet(path)
+    table = f"written_{uuid.uuid4().hex}"
+    spark = df.sparkSession
+    with setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
+        (df.hint("rebalance", F.col(by)).write.format("parquet").bucketBy(buckets, by).sortBy(by)
+         .option("path", folder).saveAsTable(table))
+    spark.sql(f"DROP TABLE {table}")  # of the session's catalog; the files stay
+
+
+def read_buckets(spark: SparkSession, by: str, buckets: int, folder: str) -> DataFrame:
+    """The table that ``write_buckets`` wrote into ``folder``, with its layout known to Spark."""
+    table = f"by_{by}_{hashlib.sha256(folder.encode()).hexdigest()[:24]}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(folder).schema)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
+              f"CLUSTERED BY (`{by}`) SORTED BY (`{by}`) INTO {buckets} BUCKETS LOCATION '{folder}'")
+    return spark.table(table)
 
 
 def write_csv_na(df: DataFrame, path: str) -> None:

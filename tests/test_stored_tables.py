@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rxpanel.functions.tdist import t_quantile
 from rxpanel.plans import panel, payments, providers
+from rxpanel.session import setting
 from rxpanel.sources.files import stored_once
 from rxpanel.streaming import payments as streaming
 from rxpanel.streaming.payments import streaming_payment_totals
@@ -29,6 +30,40 @@ def test_stored_table_is_reused_until_the_input_changes(spark):
     assert stored_once(spark, base, "stored-test", build).count() == 8
 
 
+def test_only_the_named_tables_renew_a_stored_one(spark):
+    base = tempfile.mkdtemp(prefix="run-input-")
+    calls = []
+
+    def build():
+        calls.append(1)
+        return spark.read.parquet(f"{base}/a.parquet")
+
+    spark.range(3).write.parquet(f"{base}/a.parquet")
+    for n in (1, 2):
+        assert stored_once(spark, base, "stored-one", build, ["a"], "id").count() == 3
+        spark.range(n).write.mode("append").parquet(f"{base}/other.parquet")
+    assert len(calls) == 1
+
+
+def test_panel_reads_rows_by_provider_without_exchange(spark, sf0001):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        a = panel.with_npi_indicator(panel.stored_analysis_set(spark, sf0001)).groupBy("npi").agg(F.max("pay_indicator"))
+        assert "Exchange" not in a._jdf.queryExecution().executedPlan().toString()
+        with setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
+            rows = panel.stored_claims_with_provider(spark, sf0001)
+            grid = panel.balanced_panel_frame(rows)._jdf.queryExecution().executedPlan().toString()
+    # The names of the grid are looked up, and its provider-years are built from the stored rows in place.
+    assert "hashpartitioning(npi" not in grid
+
+
+def test_payment_tables_in_nested_folders(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="run-nested-")
+    whole = spark.read.parquet(f"{sf0001}/op_payments.parquet")
+    whole.where("file_year < 2021").write.parquet(f"{base}/op_payments_early.parquet")
+    whole.where("file_year >= 2021").repartition(2).write.parquet(f"{base}/late/deep/op_payments_late.parquet")
+    assert payments.payments_by_pattern(spark, base).count() == whole.count()
+
+
 def test_payment_tables_as_file_or_folder(spark, sf0001):
     base = tempfile.mkdtemp(prefix="run-folder-")
     whole = spark.read.parquet(f"{sf0001}/op_payments.parquet")
