@@ -13,7 +13,7 @@ on that narrow projection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxpanel import constants as C
@@ -25,9 +25,12 @@ from rxpanel.functions.columns import (
     parse_payment_date,
     payment_date_layout,
 )
+from rxpanel.operators.as_of import join_as_of
+from rxpanel.operators.joins import broadcast_if_small
+from rxpanel.operators.near_words import near_words
 from rxpanel.plans.claims import approx_distinct
 from rxpanel.session import scratch_path
-from rxpanel.sources.files import read_parquet_by_pattern
+from rxpanel.sources.files import read_parquet_by_pattern, stored_once, write_checkpoint
 from rxpanel.sources.tables import OP_PAYMENTS_SCHEMA, Tables
 
 NAMES = list(C.PAYMENT_NAME_COLUMNS)
@@ -299,3 +302,114 @@ def payments_by_pattern(spark: SparkSession, folder: str,
     return read_parquet_by_pattern(spark, folder, pattern).select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in OP_PAYMENTS_SCHEMA.fields])
 
+
+# ---------------------------------------------------------------- misspelt names, registry as of the payment
+
+def misspelt_brands(payments: DataFrame, edits: int = 2) -> DataFrame:
+    """Payment rows with a misspelt studied brand, whose generic none of their names gives.
+
+    ``payments`` has record_id, delivery, the recipient and the product names. A word is
+    an unbroken run of the letters A-Z. The distinct words are compared with the brands
+    once, and the few misspellings among them are looked up in all rows.
+    """
+    words = F.flatten(F.transform(F.array(*NAMES), lambda n: F.regexp_extract_all(
+        F.coalesce(F.upper(n), F.lit("")), F.lit("[A-Z]+"), F.lit(0))))
+    rows = payments.select("record_id", "delivery", F.col(RECIPIENT).alias("npi"), generics_named(NAMES).alias("found"),
+                           F.explode(F.array_distinct(words)).alias("word"))
+    brands = payments.sparkSession.createDataFrame(
+        [(b, g) for g, names in C.BRANDS_BY_GENERIC.items() for b in names], "brand string, gnrc_name string")
+    near = near_words(rows.select("word").distinct(), brands.select(F.col("brand").alias("target")), edits)
+    near = write_checkpoint(near, "near_brands").withColumnRenamed("target", "brand").join(F.broadcast(brands), "brand")
+    missed = rows.join(broadcast_if_small(near), "word").where(~F.array_contains("found", F.col("gnrc_name")))
+    return missed.groupBy("record_id", "delivery", "brand", "gnrc_name").agg(
+        F.min("npi").alias("npi"), F.min(F.struct("edits", "word")).alias("_first")).select(
+        "record_id", "delivery", "brand", "gnrc_name", "npi", "_first.word", "_first.edits")
+
+
+def payments_misspelt_brands(spark: SparkSession, base: str) -> DataFrame:
+    """Published and later delivered payments that the study misses because a brand is misspelt."""
+    t = Tables(spark, base)
+    first = t.op_payments().withColumn("delivery", F.lit(None).cast("int"))
+    return misspelt_brands(first.unionByName(t.op_refresh().drop("change_type")))
+
+
+def registry_as_of(payments: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each payment record with its recipient's registry attributes as of the month of payment."""
+    def months(year: Column, month: Column) -> Column:
+        return year * 12 + month - 1
+
+    date = parse_payment_date("date_of_payment")
+    records = payments.groupBy("record_id").agg(F.min(F.struct(RECIPIENT, date.alias("date"))).alias("r")).select(
+        "record_id", F.col(f"r.{RECIPIENT}").alias("npi"), F.col("r.date").alias("payment_date"),
+        months(F.year("r.date"), F.month("r.date")).alias("month"))
+    history = snapshots.where(F.col("month").between(1, 12)).select(
+        "npi", months(F.col("year"), F.col("month")).alias("month"), "classification", "pcredential", "ploczip")
+    return join_as_of(records, history, "npi", "month").select(
+        "record_id", "npi", "payment_date", F.floor(F.col("as_of") / 12).cast("int").alias("snapshot_year"),
+        (F.col("as_of") % 12 + 1).cast("int").alias("snapshot_month"), (F.col("month") - F.col("as_of")).alias("months_old"),
+        "classification", "pcredential", "ploczip")
+
+
+def payments_registry_as_of(spark: SparkSession, base: str) -> DataFrame:
+    """Registry attributes of each payment's recipient as they stood when it was made."""
+    t = Tables(spark, base)
+    return registry_as_of(t.op_payments(), t.npi_snapshots())
+
+
+def payment_totals_all_levels(spark: SparkSession, base: str) -> DataFrame:
+    """GLP-1-related payments by generic, program year, nature and specialty, with all subtotals.
+
+    A record that names two generics counts once where generics are taken together.
+    The specialty is the prescriber type found on most of the recipient's claims.
+    """
+    t = Tables(spark, base)
+    types = (t.partd_claims().distinct().where("prscrbr_npi is not null and prscrbr_type is not null")
+             .groupBy(F.col("prscrbr_npi").alias("npi"), "prscrbr_type").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("npi").agg(F.min(F.struct(-F.col("n"), "prscrbr_type")).alias("_t"))
+             .select("npi", F.col("_t.prscrbr_type").alias("specialty")))
+    rows = labelled_records(t.op_payments(), [RECIPIENT, "program_year", "nature_of_payment", "total_amount_usd"])
+    with_id = rows.where(F.col(RECIPIENT).isNotNull()).join(types, F.col(RECIPIENT) == F.col("npi"), "left").drop("npi")
+    rows = with_id.unionByName(rows.where(F.col(RECIPIENT).isNull()), allowMissingColumns=True)
+    # One label of each record stands for it where generics are taken together.
+    first = F.row_number().over(Window.partitionBy("record_id").orderBy("gnrc_name")) == 1
+    levels = ["program_year", "nature_of_payment", "specialty"]
+    flags = {"program_year": "all_years", "nature_of_payment": "all_natures", "specialty": "all_specialties"}
+
+    def totals(part: DataFrame, generic: Column, together: bool) -> DataFrame:
+        # Reduced to one row per recipient and level first, so that the levels repeat few rows.
+        small = part.groupBy(generic.alias("gnrc_name"), *levels, RECIPIENT).agg(
+            F.count(F.lit(1)).alias("n"), F.sum("total_amount_usd").alias("amount"))
+        return small.cube(*levels, "gnrc_name").agg(
+            *[F.grouping(c).cast("boolean").alias(f) for c, f in flags.items()], F.grouping("gnrc_name").alias("_g"),
+            F.sum("n").alias("n_records"), F.count_distinct(RECIPIENT).alias("n_recipients"),
+            F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_amount")).where("_g = 0").select(
+            "gnrc_name", *levels, F.lit(together).alias("all_generics"), *flags.values(), "n_records", "n_recipients", "total_amount")
+
+    return totals(rows, F.col("gnrc_name"), False).unionByName(
+        totals(rows.withColumn("_first", first).where("_first"), F.lit(None).cast("string"), True))
+
+
+OVERLAP_LOG_ENTRIES = 13  # sketches keep up to 2**13 hashes and are exact below; the error is about 1 % of a union
+
+
+def recipient_sketches(payments: DataFrame) -> DataFrame:
+    """One small summary of the distinct recipients of each generic and program year."""
+    labelled = payments.where(F.col(RECIPIENT).isNotNull()).select(
+        RECIPIENT, F.col("program_year").alias("year"), F.explode(generics_named(NAMES)).alias("gnrc"))
+    return labelled.groupBy("gnrc", "year").agg(F.theta_sketch_agg(RECIPIENT, OVERLAP_LOG_ENTRIES).alias("sketch"))
+
+
+def sketch_overlaps(sketches: DataFrame) -> DataFrame:
+    """Estimated sizes and common recipients of every two groups, from their summaries alone."""
+    a, b = (sketches.withColumnsRenamed({c: f"{c}_{side}" for c in sketches.columns}) for side in "ab")
+    # As many rows as generics times years; the result has one for each pair.
+    pairs = a.join(F.broadcast(b), F.struct("gnrc_a", "year_a") < F.struct("gnrc_b", "year_b"))
+    size = F.theta_sketch_estimate
+    return pairs.select("gnrc_a", "year_a", "gnrc_b", "year_b", size("sketch_a").alias("n_a"), size("sketch_b").alias("n_b"),
+                        size(F.theta_intersection("sketch_a", "sketch_b")).alias("n_both"))
+
+
+def paid_recipient_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """Recipients that any two generics and program years have in common, estimated from stored summaries."""
+    return sketch_overlaps(stored_once(spark, base, "recipient_sketches", lambda: recipient_sketches(
+        Tables(spark, base).op_payments()), ["op_payments"]))

@@ -147,7 +147,7 @@ STORED_VERSION = 2
 
 
 def stored_once(spark: SparkSession, base: str, name: str, build: Callable[[], DataFrame],
-                tables: Iterable[str] | None = None, by: str | None = None) -> DataFrame:
+                tables: Iterable[str] | None = None, by: str | None = None, spread: bool = False) -> DataFrame:
     """``build()`` written below the checkpoint folder once, read back.
 
     A small file says where the table lies. Its name holds a digest of the paths,
@@ -156,7 +156,8 @@ def stored_once(spark: SparkSession, base: str, name: str, build: Callable[[], D
     Of two jobs that build it at once, each writes its own folder, and one is used.
 
     With ``by``, rows are laid out in buckets of that column. Joins, groupings and
-    windows by it then start from the stored files without an exchange.
+    windows by it then start from the stored files without an exchange. ``spread``
+    reads such a table as if it had no layout.
     """
     inputs = [base] if tables is None else [table_location(base, t) for t in tables]
     digest = files_digest(spark, *inputs)
@@ -172,7 +173,7 @@ def stored_once(spark: SparkSession, base: str, name: str, build: Callable[[], D
         except FileExistsError:  # another job was faster
             pass
     stored = json.loads(read_text(spark, pointer))
-    if by is None:
+    if by is None or spread:
         return spark.read.parquet(stored["folder"])
     return read_buckets(spark, by, stored["buckets"], stored["folder"])
 

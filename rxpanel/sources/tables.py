@@ -54,6 +54,19 @@ OP_PAYMENTS_SCHEMA = T.StructType([
     T.StructField("file_year", T.IntegerType()),
 ])
 
+# A later delivery lists whole payment rows, with what happened to them.
+OP_REFRESH_SCHEMA = T.StructType([
+    *OP_PAYMENTS_SCHEMA.fields,
+    T.StructField("delivery", T.IntegerType()),
+    T.StructField("change_type", T.StringType()),
+])
+
+OP_ADDRESSES_SCHEMA = T.StructType([
+    T.StructField("record_id", T.LongType()),
+    T.StructField("recipient_zip_code", T.StringType()),
+    T.StructField("recipient_state", T.StringType()),
+])
+
 NDC_CODES_SCHEMA = T.StructType([
     T.StructField("ndc", T.StringType()),
     T.StructField("name", T.StringType()),
@@ -108,6 +121,8 @@ SCHEMAS = {
     "partd_claims": PARTD_CLAIMS_SCHEMA,
     "npi_snapshots": NPI_SNAPSHOTS_SCHEMA,
     "op_payments": OP_PAYMENTS_SCHEMA,
+    "op_refresh": OP_REFRESH_SCHEMA,
+    "op_addresses": OP_ADDRESSES_SCHEMA,
     "ndc_codes": NDC_CODES_SCHEMA,
     "county_rankings": COUNTY_RANKINGS_SCHEMA,
     "zip_county": ZIP_COUNTY_SCHEMA,
@@ -146,6 +161,12 @@ class Tables:
     def op_payments(self) -> DataFrame:
         return self.read("op_payments")
 
+    def op_refresh(self) -> DataFrame:
+        return self.read("op_refresh")
+
+    def op_addresses(self) -> DataFrame:
+        return self.read("op_addresses")
+
     def ndc_codes(self) -> DataFrame:
         return self.read("ndc_codes")
 

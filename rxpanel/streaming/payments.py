@@ -57,7 +57,7 @@ def is_full(epoch: int) -> bool:
     return epoch % FULL_EVERY == FULL_EVERY - 1
 
 
-def _epoch_writer(sink: str, keys: list[str]):
+def epoch_writer(sink: str, keys: list[str]):
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         earlier = newest_rows(spark, sink, keys, before=epoch_id) if is_full(epoch_id) else None
@@ -96,7 +96,7 @@ def start_first_payment_stream(spark: SparkSession, source: str, code_list: Data
                                   code_list)
     return (agg.writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(_epoch_writer(sink, FIRST_PAYMENT_KEYS))
+            .foreachBatch(epoch_writer(sink, FIRST_PAYMENT_KEYS))
             .trigger(availableNow=True)
             .start())
 
@@ -114,7 +114,7 @@ def start_totals_stream(spark: SparkSession, source: str, checkpoint: str, sink:
     agg = totals_aggregate(payment_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
     return (agg.writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(_epoch_writer(sink, TOTALS_KEYS))
+            .foreachBatch(epoch_writer(sink, TOTALS_KEYS))
             .trigger(availableNow=True)
             .start())
 

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["partd_claims", "npi_snapshots", "op_payments", "ndc_codes", "county_rankings",
-          "zip_county", "county_area", "county_measures"]
+          "zip_county", "county_area", "county_measures", "op_refresh", "op_addresses"]
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
