@@ -195,9 +195,10 @@ def write_buckets(df: DataFrame, by: str, buckets: int, folder: str) -> None:
 def read_buckets(spark: SparkSession, by: str, buckets: int, folder: str) -> DataFrame:
     """The table that ``write_buckets`` wrote into ``folder``, with its layout known to Spark."""
     table = f"by_{by}_{hashlib.sha256(folder.encode()).hexdigest()[:24]}"
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(folder).schema)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
-              f"CLUSTERED BY (`{by}`) SORTED BY (`{by}`) INTO {buckets} BUCKETS LOCATION '{folder}'")
+    if not spark.catalog.tableExists(table):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(folder).schema)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
+                  f"CLUSTERED BY (`{by}`) SORTED BY (`{by}`) INTO {buckets} BUCKETS LOCATION '{folder}'")
     return spark.table(table)
 
 
