@@ -191,17 +191,21 @@ def drug_position() -> Column:
     return pos
 
 
+def latest_first() -> list[Column]:
+    """Order of a provider's rows, latest first: greatest year, then the stacking
+    order of the generic, then brand name ascending with nulls last."""
+    return [(-F.col("year")).alias("y"), drug_position().alias("d"),
+            F.col("brnd_name").isNull().alias("bn"), F.col("brnd_name").alias("b"),
+            F.col("tot_day_suply").alias("s")]
+
+
 def latest_rows(a: DataFrame) -> DataFrame:
     """Each provider's latest analysis row and paid flag, in one grouping.
 
-    Latest: greatest year, then the stacking order of the generic, then
-    brand name ascending with nulls last. The flag (any payment encounter)
-    is computed in the same aggregate.
+    The flag (any payment encounter) is computed in the same aggregate.
     """
     rank = F.struct(
-        (-F.col("year")).alias("y"), drug_position().alias("d"),
-        F.col("brnd_name").isNull().alias("bn"), F.col("brnd_name").alias("b"),
-        F.col("tot_day_suply").alias("s"), F.col("enumeration_date").alias("e"),
+        *latest_first(), F.col("enumeration_date").alias("e"),
         F.col("pgender").alias("g"), F.col("year").alias("year"),
         F.col("gnrc_name").alias("gnrc_name"))
     return a.groupBy("npi").agg(
