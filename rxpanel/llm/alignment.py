@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 
 from rxpanel.llm.batches import map_texts, read_corpus_table
 from rxpanel.llm.bpe import byte_symbols
-from rxpanel.llm.words import KNOWN_WORDS, forget_long
+from rxpanel.llm.words import forget_long, within_limit
 from rxpanel.operators.joins import broadcast_if_small
 from rxpanel.sources.files import write_checkpoint
 
@@ -132,10 +132,10 @@ class Aligner:
             i, j, g, c = i2, j2, g2, c2
 
     def align(self, texts: list[str]) -> dict[str, list]:
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
         split = [WORDS.split(" " + t) if t else [] for t in texts]
-        new = set().union(*split) - self.known.keys()
+        needed = set().union(*split)
+        self.known = within_limit(self.known, needed)
+        new = needed - self.known.keys()
         self.learn(list(new))
         rows = []
         for words in split:

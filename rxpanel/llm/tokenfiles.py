@@ -31,7 +31,7 @@ from tokenizers import Tokenizer
 
 from rxpanel.llm.batches import BATCH_CHARS, by_size, read_corpus_table
 from rxpanel.llm.bpe import byte_symbols
-from rxpanel.llm.words import KNOWN_WORDS, forget_long
+from rxpanel.llm.words import forget_long, within_limit
 from rxpanel.operators.joins import broadcast_if_small
 from rxpanel.session import scratch_path
 
@@ -70,12 +70,13 @@ class WordEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
-    def cut(self, word: str) -> list[str]:
-        return [word] if any(s in word for s in self.special) else PARTS.split(word)
-
     def learn(self, words: set[str]) -> set[str]:
         """Add unknown words and their parts to the table; returns all that is new in it."""
-        parts = {w: self.cut(w) for w in words if not w.isalnum()}
+        mixed = [w for w in words if not w.isalnum()]
+        parts = dict(zip(mixed, map(PARTS.split, mixed)))
+        together = " ".join(mixed)
+        for special in [s for s in self.special if s in together]:
+            parts.update((w, [w]) for w in mixed if special in w)
         new = (words - parts.keys()).union(*parts.values()) - self.known.keys()
         latin = {p: p.lower() for p in new if p.isalpha() and max(p) < AFTER_LATIN and p.lower().isalpha()}
         merge = self.tokenizer.model.tokenize
@@ -88,10 +89,10 @@ class WordEncoder:
         return words.union(new)
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
         split = [t.split(" ") for t in texts]
-        new = self.learn(set().union(*split) - self.known.keys())
+        needed = set().union(*split)
+        self.known = within_limit(self.known, needed)
+        new = self.learn(needed - self.known.keys())
         found = [b"".join(map(self.known.__getitem__, words)) for words in split]
         forget_long(self.known, new)
         return found
