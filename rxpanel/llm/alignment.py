@@ -30,6 +30,7 @@ from rxpanel.sources.files import write_checkpoint
 
 # Where one word ends and the blank before the next begins. A blank at the very end stays with its word.
 WORDS = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
+TEXT_CHARS = 1_000_000  # characters aligned at once; their groups and pairs take many times that in memory
 RUN = 2000  # words that go to the tokenizers at once
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>"
@@ -164,7 +165,7 @@ def align_texts(df: DataFrame, byte_level: str, pieces: bytes, text: str = "text
     def make() -> Callable[[list[str]], dict[str, list]]:
         return Aligner(*shared.value).align
 
-    return map_texts(df, text, ALIGNED, make)
+    return map_texts(df, text, ALIGNED, make, TEXT_CHARS)
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:

@@ -30,11 +30,11 @@ def by_size(frames: Iterator[pd.DataFrame], column: str, limit: int = BATCH_CHAR
 
 
 def map_texts(df: DataFrame, text: str, added: str,
-              make: Callable[[], Callable[[list[str]], dict[str, list]]]) -> DataFrame:
+              make: Callable[[], Callable[[list[str]], dict[str, list]]], batch_chars: int = BATCH_CHARS) -> DataFrame:
     """Append the columns of ``added`` (DDL), computed from the text column.
 
     ``make`` runs once per task and returns the function that maps a list of
-    texts to the new columns. Null texts arrive as empty ones. Columns of ``df``
+    texts, of about ``batch_chars`` characters, to the new columns. Null texts arrive as empty ones. Columns of ``df``
     that carry the name of an added one are replaced.
     """
     new = StructType.fromDDL(added)
@@ -45,7 +45,7 @@ def map_texts(df: DataFrame, text: str, added: str,
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         work = make()
-        for rows in by_size(frames, column):
+        for rows in by_size(frames, column, batch_chars):
             made = work([t if isinstance(t, str) else "" for t in rows[column]])
             yield rows[[f.name for f in kept]].assign(
                 **{name: pd.Series(made[name], index=rows.index, dtype=object) for name in new.names})
