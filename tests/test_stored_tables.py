@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from rxpanel import session
 from rxpanel.functions.tdist import t_quantile
 from rxpanel.plans import panel, payments, providers
 from rxpanel.session import setting
@@ -116,3 +118,28 @@ def test_month_outside_the_year_counts_as_missing(spark):
         "npi long, year int, month int, ploczip string, pcredential string, taxonomy_code string")
     spans = providers.attribute_history(rows).orderBy("span").collect()
     assert [(s.ploczip, str(s.valid_from)) for s in spans] == [("a", "2019-01-01"), ("b", "2019-05-01")]
+
+
+def buckets_read(df) -> list[str]:
+    """How many buckets each scan of a stored table has."""
+    return re.findall(r"SelectedBucketsCount: \d+ out of (\d+)", df._jdf.queryExecution().executedPlan().toString())
+
+
+@pytest.fixture(scope="module")
+def larger(spark, sf0001):
+    """A copy of the small tables whose stored results are laid out like those of a large input."""
+    base = tempfile.mkdtemp(prefix="run-larger-")
+    for name in [*panel.ANALYSIS_TABLES, "zip_county", "county_rankings", "county_area", "county_measures"]:
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{base}/{name}.parquet")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(session, "PARTITION_BYTES", 10_000)
+        panel.stored_analysis_set(spark, base)
+    return base
+
+
+def test_larger_inputs_are_stored_in_more_buckets(spark, sf0001, larger):
+    shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    years = panel.years_of_practice(spark, larger)
+    assert buckets_read(years) and all(int(n) > shuffled for n in buckets_read(years))
+    assert "Exchange" not in years._jdf.queryExecution().executedPlan().toString()
+    assert sorted(years.collect()) == sorted(panel.years_of_practice(spark, sf0001).collect())
