@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 import os
+import re
 
 import pandas as pd
 import pytest
 
 from rxpanel import constants as C
+from rxpanel import session
 from rxpanel.plans import claims, panel, payments
 from rxpanel.sources.tables import Tables
 
@@ -73,3 +75,15 @@ def test_payment_before_first_prescription(spark, base):
         assert _same(r["first_rx_year"], None if a is None else int(a))
         assert _same(r["first_paid_year"], None if b is None else int(b))
         assert r["paid_first"] == (None if a is None or b is None else bool(b < a))
+
+
+def test_totals_at_all_levels_use_more_tasks_for_larger_inputs(spark, sf0001, monkeypatch):
+    whole = payments.payment_totals_all_levels(spark, sf0001)
+    monkeypatch.setattr(session, "PARTITION_BYTES", 10_000)
+    spread = payments.payment_totals_all_levels(spark, sf0001)
+    plan = spread._jdf.queryExecution().executedPlan().toString()
+    by_recipient = [int(n) for n in re.findall(r"hashpartitioning\(covered_recipient_npi#\d+L, (\d+)\)", plan)]
+    assert by_recipient and min(by_recipient) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [c for c in whole.columns if c != "total_amount"]
+    assert whole.select(*keys).exceptAll(spread.select(*keys)).isEmpty()
+    assert whole.count() == spread.count()
