@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rxpanel import session
 from rxpanel.functions.tdist import t_quantile
-from rxpanel.plans import panel, payments, providers
+from rxpanel.plans import panel, payments, providers, study_tables
 from rxpanel.session import setting
 from rxpanel.sources.files import stored_once
 from rxpanel.streaming import payments as streaming
@@ -143,3 +143,11 @@ def test_larger_inputs_are_stored_in_more_buckets(spark, sf0001, larger):
     assert buckets_read(years) and all(int(n) > shuffled for n in buckets_read(years))
     assert "Exchange" not in years._jdf.queryExecution().executedPlan().toString()
     assert sorted(years.collect()) == sorted(panel.years_of_practice(spark, sf0001).collect())
+
+
+def test_study_report_reads_the_panel_in_small_buckets(spark, sf0001, larger):
+    report = study_tables.study_tables_report(spark, larger)
+    shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert buckets_read(report) and all(int(n) > shuffled for n in buckets_read(report))
+    counts = ["study_table", "label", "n_paid", "n_unpaid", "npi_paid", "npi_unpaid"]
+    assert set(report.select(*counts).collect()) == set(study_tables.study_tables_report(spark, sf0001).select(*counts).collect())
