@@ -151,3 +151,11 @@ def test_study_report_reads_the_panel_in_small_buckets(spark, sf0001, larger):
     assert buckets_read(report) and all(int(n) > shuffled for n in buckets_read(report))
     counts = ["study_table", "label", "n_paid", "n_unpaid", "npi_paid", "npi_unpaid"]
     assert set(report.select(*counts).collect()) == set(study_tables.study_tables_report(spark, sf0001).select(*counts).collect())
+
+
+def test_yearly_county_tests_read_the_panel_in_small_buckets(spark, sf0001, larger):
+    tests = study_tables.county_context_welch_by_year(spark, larger)
+    shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert buckets_read(tests) and all(int(n) > shuffled for n in buckets_read(tests))
+    counts = ["year", "measure", "n_a", "n_b"]
+    assert set(tests.select(*counts).collect()) == set(study_tables.county_context_welch_by_year(spark, sf0001).select(*counts).collect())
