@@ -159,3 +159,24 @@ def test_yearly_county_tests_read_the_panel_in_small_buckets(spark, sf0001, larg
     assert buckets_read(tests) and all(int(n) > shuffled for n in buckets_read(tests))
     counts = ["year", "measure", "n_a", "n_b"]
     assert set(tests.select(*counts).collect()) == set(study_tables.county_context_welch_by_year(spark, sf0001).select(*counts).collect())
+
+
+def numbers(spark, monkeypatch) -> str:
+    """A folder with one file of numbers, many times larger than the parts that a task is to read."""
+    base = tempfile.mkdtemp(prefix="run-numbers-")
+    spark.range(100_000, numPartitions=1).write.parquet(f"{base}/numbers.parquet")
+    monkeypatch.setattr(session, "PARTITION_BYTES", 10_000)
+    return base
+
+
+def test_tables_are_built_from_small_parts_of_their_files(spark, monkeypatch):
+    base, parts = numbers(spark, monkeypatch), []
+
+    def build():
+        rows = spark.read.parquet(f"{base}/numbers.parquet")
+        parts.append(rows.rdd.getNumPartitions())
+        return rows
+
+    assert stored_once(spark, base, "numbers_read", build).distinct().count() == 100_000
+    assert parts[0] > 20
+    assert spark.read.parquet(f"{base}/numbers.parquet").rdd.getNumPartitions() == 1  # unchanged for others
