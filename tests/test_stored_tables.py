@@ -180,3 +180,12 @@ def test_tables_are_built_from_small_parts_of_their_files(spark, monkeypatch):
     assert stored_once(spark, base, "numbers_read", build).distinct().count() == 100_000
     assert parts[0] > 20
     assert spark.read.parquet(f"{base}/numbers.parquet").rdd.getNumPartitions() == 1  # unchanged for others
+
+
+def test_exchanged_rows_are_sorted_and_written_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(session, "PARTITION_BYTES", 1 << 20)  # Spark makes no smaller parts of exchanged rows
+    base = tempfile.mkdtemp(prefix="run-numbers-")
+    spark.range(4_000_000).write.parquet(f"{base}/numbers.parquet")
+    stored = stored_once(spark, base, "numbers_grouped", lambda: spark.read.parquet(f"{base}/numbers.parquet").distinct())
+    assert stored.count() == 4_000_000
+    assert len(stored.inputFiles()) > 2 * spark.sparkContext.defaultParallelism
