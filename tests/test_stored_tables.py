@@ -161,6 +161,12 @@ def test_yearly_county_tests_read_the_panel_in_small_buckets(spark, sf0001, larg
     assert set(tests.select(*counts).collect()) == set(study_tables.county_context_welch_by_year(spark, sf0001).select(*counts).collect())
 
 
+def test_panel_rows_are_stored_by_the_tasks_that_join_them(spark, larger):
+    files = panel.stored_analysis_set(spark, larger).inputFiles()
+    places = [re.search(r"part-(\d+)-.*_(\d+)\.c\d+", f).groups() for f in files]  # the task's partition and the bucket
+    assert len(places) > 10 and all(int(task) == int(bucket) for task, bucket in places)
+
+
 def numbers(spark, monkeypatch) -> str:
     """A folder with one file of numbers, many times larger than the parts that a task is to read."""
     base = tempfile.mkdtemp(prefix="run-numbers-")
