@@ -19,17 +19,18 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rxpanel.llm.batches import BATCH_CHARS, by_size, read_corpus_table
+from rxpanel.llm.batches import read_corpus_table
 from rxpanel.llm.bpe import byte_symbols
 from rxpanel.llm.words import forget_long, within_limit
 from rxpanel.operators.joins import broadcast_if_small
@@ -39,10 +40,18 @@ SKIPPABLE = 0x184D2A5E
 SEEKABLE = 0x8F92EAB1.to_bytes(4, "little")
 HAS_CHECKSUMS = 0x80
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
-# Between a letter or digit and an ASCII mark or white space, in either order.
-PARTS = re.compile(r"(?<=[^\W_])(?=[\s!-&(-/:-@\[-`{-~])|(?<=[\s!-&(-/:-@\[-`{-~])(?=[^\W_])")
-AFTER_LATIN = "\u0250"
+# Between a letter or digit and an ASCII mark or white space, in either order. Some letters from
+# U+0900 on, and U+0130, are normalised to end in a combining mark, which belongs to the marks that follow.
+PARTS = re.compile(r"(?<=[^\W_\u0130\u0900-\U0010ffff])(?=[\s!-&(-/:-@\[-`{-~])|(?<=[\s!-&(-/:-@\[-`{-~])(?=[^\W_])")
+BEYOND_LATIN = re.compile("[^\0-\u024f]")
+NOTHING = pa.scalar(b"", pa.large_binary())
+# Texts are cut around blanks, and between ASCII letters or digits and ASCII marks other than apostrophes.
+BLANK, LETTER, MARK, OTHER = 0, 1, 2, 4
+KINDS = bytes(OTHER if c > "~" or not PARTS.search(f"a{c}a") and not c.isalnum() else
+              BLANK if c == " " else LETTER if c.isalnum() else MARK for c in map(chr, range(256)))
 SYMBOLS = dict(enumerate(byte_symbols()))
+BATCH_BYTES = 2 << 20  # of texts encoded at a time
+BATCH_TOKENS = 1 << 20  # read back at a time
 FILE_BYTES = 32 << 20  # compressed bytes after which a task starts its next file
 
 
@@ -55,12 +64,14 @@ def skippable(content: bytes) -> bytes:
 
 
 class WordEncoder:
-    """Texts to packed token ids, for vocabularies that drop white space and split words from marks.
-
-    What stands between blanks is looked up. What is new is cut further, between
-    letters or digits and other ASCII characters, and the tokenizers library encodes
-    the parts that are still unknown. Apostrophes stay with their words. Latin words
-    need no more than lower case and go to the library's merges alone.
+    """Texts to packed token ids, for vocabularies that drop white space, ignore case and split words from marks.
+
+    What stands between blanks is looked up, each different word once for all texts
+    at hand. What is new is cut further, between letters or digits and other ASCII
+    characters, and the tokenizers library encodes the parts that are still unknown.
+    Apostrophes stay with their words. Latin words need no more than lower case and go
+    to the library's merges alone; Latin texts are lowered first, so that they hold
+    fewer different words.
     """
 
     def __init__(self, vocabulary: str):
@@ -70,6 +81,13 @@ class WordEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
+    def lowered(self, text: str) -> str:
+        """The text in lower case, or as it is where that might change its ids."""
+        if not text.isascii() and BEYOND_LATIN.search(text):
+            return text
+        low = text.lower()
+        return text if any(s.lower() in low for s in self.special) else low
+
     def learn(self, words: set[str]) -> set[str]:
         """Add unknown words and their parts to the table; returns all that is new in it."""
         mixed = [w for w in words if not w.isalnum()]
@@ -77,25 +95,55 @@ class WordEncoder:
         together = " ".join(mixed)
         for special in [s for s in self.special if s in together]:
             parts.update((w, [w]) for w in mixed if special in w)
-        new = (words - parts.keys()).union(*parts.values()) - self.known.keys()
-        latin = {p: p.lower() for p in new if p.isalpha() and max(p) < AFTER_LATIN and p.lower().isalpha()}
-        merge = self.tokenizer.model.tokenize
-        self.known.update([(p, array("I", [t.id for t in merge(low if low.isascii() else low.encode().decode("latin-1").translate(SYMBOLS))])
-                            .tobytes()) for p, low in latin.items()])
-        rest = list(new - latin.keys())
+        new = (words - parts.keys()).union(*parts.values()) - self.known.keys() if parts else words
+        merge, rest = self.tokenizer.model.tokenize, []
+        for part in new:
+            low = part.lower()
+            if not low.isalpha() or not part.isascii() and BEYOND_LATIN.search(part):
+                rest.append(part)
+                continue
+            if not low.isascii():
+                low = low.encode().decode("latin-1").translate(SYMBOLS)
+            self.known[part] = array("I", [t.id for t in merge(low)]).tobytes()
         for part, encoded in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             self.known[part] = array("I", encoded.ids).tobytes()
         self.known.update([(w, b"".join([self.known[p] for p in cut])) for w, cut in parts.items()])
         return words.union(new)
 
+    def cut(self, texts: Iterable[str]) -> tuple[pa.LargeStringArray, np.ndarray]:
+        """Words, marks and blanks of all texts in one array, and where each text begins and ends in it."""
+        texts = [self.lowered(t) for t in texts]
+        data = [t.encode() for t in texts]
+        ends = np.cumsum([0, *map(len, data)])
+        joined = b"".join(data)
+        kind = np.frombuffer(bytearray(joined.translate(KINDS)), dtype=np.uint8)
+        for i in [i for i, t in enumerate(texts) if any(s in t for s in self.special)]:
+            own = kind[ends[i]:ends[i + 1]]
+            own[own != BLANK] = OTHER
+        pair = kind[:-1] * kind[1:]
+        begins = np.ones(len(joined) + 1, dtype=bool)
+        begins[1:-1] = (pair == LETTER * MARK) | (pair == BLANK) & (kind[:-1] != kind[1:])
+        begins[ends] = True
+        places = np.flatnonzero(begins)
+        words = pa.LargeStringArray.from_buffers(len(places) - 1, pa.py_buffer(places.astype(np.int64)), pa.py_buffer(joined))
+        return words, np.searchsorted(places, ends)
+
     def encode(self, texts: Iterable[str]) -> list[bytes]:
-        split = [t.split(" ") for t in texts]
-        needed = set().union(*split)
+        cut, bounds = self.cut(texts)
+        found = cut.dictionary_encode()
+        words = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        needed = set(words)
         self.known = within_limit(self.known, needed)
         new = self.learn(needed - self.known.keys())
-        found = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        ids = pa.array([self.known[w] for w in words], pa.large_binary()).take(found.indices)
         forget_long(self.known, new)
-        return found
+        return pc.binary_join(pa.LargeListArray.from_arrays(bounds, ids), NOTHING).to_pylist()
+
+
+@lru_cache(maxsize=1)
+def encoder_for(vocabulary: str) -> WordEncoder:
+    """The encoder of this process, so that later tasks find the words of earlier ones."""
+    return WordEncoder(vocabulary)
 
 
 class FileBuilder:
@@ -164,6 +212,16 @@ class TokenFile:
         return ids
 
 
+def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices of about ``BATCH_BYTES`` of a text column without nulls (one row at least)."""
+    for batch in batches:
+        part = np.cumsum(pc.binary_length(batch[column]).to_numpy(zero_copy_only=False), dtype=np.int64) // BATCH_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
+        for first, last in zip(cuts, cuts[1:]):
+            if last > first:
+                yield batch.slice(first, last - first)
+
+
 def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int | None = None,
                       key: str = "doc_id", text: str = "text") -> None:
     """Encode the texts and write them below ``path`` in ascending order of ``key``, a whole number.
@@ -175,34 +233,33 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int |
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     end = b"" if end_id is None else np.array([end_id], dtype="<u4").tobytes()
 
-    def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, file = WordEncoder(shared.value), FileBuilder()
-        for rows in by_size(frames, "text"):
-            for k, missing, ids in zip(rows["key"], rows["missing"], encoder.encode(rows["text"])):
-                file.add(None if missing else k, ids + end)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, file = encoder_for(shared.value), FileBuilder()
+        for rows in slices(batches, "text"):
+            for k, ids in zip(rows["key"].to_pylist(), encoder.encode(rows["text"].to_pylist())):
+                file.add(k, ids + end)
                 if file.size >= FILE_BYTES:
-                    yield pd.DataFrame({"content": [file.content()]})
+                    yield pa.RecordBatch.from_pydict({"content": [file.content()]})
                     file = FileBuilder()
         if file.keys:
-            yield pd.DataFrame({"content": [file.content()]})
+            yield pa.RecordBatch.from_pydict({"content": [file.content()]})
 
-    number = F.col(key).cast("long")
-    rows = docs.select(F.coalesce(number, F.lit(0)).alias("key"), number.isNull().alias("missing"),
-                       F.coalesce(F.col(text), F.lit("")).alias("text"))
-    order = [F.col("missing").desc(), "key", F.xxhash64("text")]
-    files = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(pack, "content binary")
+    rows = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    order = ["key", F.xxhash64("text")]
+    files = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pack, "content binary")
     (files.select(F.col("content").cast("string")).write.mode("errorifexists")
      .option("maxRecordsPerFile", 1).option("compression", "none")
      .option("encoding", "ISO-8859-1").option("lineSep", SEEKABLE.decode("latin-1")).text(path))
 
 
 def _map_files(files: DataFrame, schema: str, columns: list[str],
-               read: Callable[[TokenFile, pd.Series], Iterator[pd.DataFrame]]) -> DataFrame:
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for _, row in frame.iterrows():
-                yield from read(TokenFile(io.BytesIO(row["content"])), row)
-    return files.select("content", *columns).mapInPandas(run, schema)
+               read: Callable[[TokenFile, dict], Iterator[dict]]) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content, row in zip(batch["content"], batch.select(columns).to_pylist()):
+                for made in read(TokenFile(pa.BufferReader(content.as_buffer())), row):
+                    yield pa.RecordBatch.from_pydict(made)
+    return files.select("content", *columns).mapInArrow(run, schema)
 
 
 def read_token_files(spark: SparkSession, path: str, only: list[int] | None = None) -> DataFrame:
@@ -216,18 +273,19 @@ def read_token_files(spark: SparkSession, path: str, only: list[int] | None = No
     place = [F.regexp_extract(name, p, 1).cast("int").alias(c) for p, c in ((r"^part-(\d+)", "task"), (r"-c(\d+)\.", "file"))]
     files = spark.read.format("binaryFile").load(path).where("length > 0").select(*place, "content")
 
-    def count(file: TokenFile, row: pd.Series) -> Iterator[pd.DataFrame]:
-        yield pd.DataFrame({"task": [row["task"]], "file": [row["file"]], "n": [int(file.lengths.sum())]})
+    def count(file: TokenFile, row: dict) -> Iterator[dict]:
+        yield {"task": pa.array([row["task"]], pa.int32()), "file": pa.array([row["file"]], pa.int32()),
+               "n": pa.array([file.lengths.sum()], pa.int64())}
 
-    def documents(file: TokenFile, row: pd.Series) -> Iterator[pd.DataFrame]:
+    def documents(file: TokenFile, row: dict) -> Iterator[dict]:
         starts = row["before"] + np.cumsum(file.lengths) - file.lengths
         keys = file.keys()
         wanted = np.arange(len(keys)) if only is None else np.flatnonzero([k in listed for k in keys])
         # Few documents at a time, so that a whole file is never decompressed at once.
-        part = np.cumsum(file.lengths[wanted]) // BATCH_CHARS
+        part = np.cumsum(file.lengths[wanted]) // BATCH_TOKENS
         for rows in np.split(wanted, np.flatnonzero(np.diff(part)) + 1):
-            yield pd.DataFrame({"key": pd.array([keys[i] for i in rows], dtype="Int64"), "start": starts[rows],
-                                "n_tokens": file.lengths[rows], "token_ids": [file.read(i) for i in rows]})
+            yield {"key": pa.array([keys[i] for i in rows], pa.int64()), "start": starts[rows],
+                   "n_tokens": file.lengths[rows], "token_ids": pa.array([file.read(i) for i in rows], pa.binary())}
 
     listed = set(only or [])
     order = Window.orderBy("task", "file").rowsBetween(Window.unboundedPreceding, -1)

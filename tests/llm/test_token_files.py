@@ -54,6 +54,23 @@ def test_empty_table_gives_no_documents(spark, vocabulary):
     assert tokenfiles.read_token_files(spark, path).count() == 0
 
 
+def test_different_spellings_of_a_word_are_kept_once(vocabulary):
+    encoder = tokenfiles.WordEncoder(vocabulary)
+    # Made up for the test.
+    encoder.encode(["Zorble zorble, ZORBLE.", "(zorble) \"Zorble\"\nzorble!"])
+    assert [w for w in encoder.known if "zorble" in w.lower()] == ["zorble"]
+
+
+def test_texts_encoded_together_have_the_ids_of_whole_texts(vocabulary):
+    # Made up for the test: pieces that meet in every order, with special strings in either case and odd characters.
+    pieces = ["The", "it's", "'", "don'T", " ", "  ", ".", "..", "\n", "\x1c", "_", "12", "É", "e\u0301", "\u0301", "İ", "ß", "ΑΣ", "中文", "“",
+              "\x00", "\x7f", "\u00a0", "<|endoftext|>", "<|EndOfText|>", "<|", "|>", "ª", "×", "😀", "\u0958", "\ufb2a"]
+    rng = np.random.default_rng(5)
+    texts = ["", *pieces, *("".join(rng.choice(pieces, size=n)) for n in rng.integers(1, 12, size=3000))]
+    found = tokenfiles.WordEncoder(vocabulary).encode(texts)
+    assert [[*np.frombuffer(ids, "<u4").tolist(), 2] for ids in found] == whole_text_ids(vocabulary, texts)
+
+
 def test_only_the_wanted_frame_is_read_and_checked():
     builder = tokenfiles.FileBuilder()
     ids = [np.arange(n, dtype="<u4").tobytes() for n in (5, 0, 3000)]
